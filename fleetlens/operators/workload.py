@@ -628,6 +628,12 @@ def pooled_waits(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
         F.sum(F.pow(F.col("stdev_query_wait_time_ms"), 2) * F.col("_n")).alias("_var_n"),
     )
     has_n = F.col("_n").isNotNull() & (F.col("_n") != 0)
+
+    def stable(c: Column) -> Column:
+        # Sums of ratios carry float noise that depends on the order of
+        # addition; settle it at 6 places so it cannot decide a half-way rounding.
+        return F.round(c, 6)
+
     return grouped.select(
         *K,
         "plan_id",
@@ -635,9 +641,9 @@ def pooled_waits(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
         "wait_category",
         "interval_start",
         "interval_end",
-        F.when(has_n, F.round(F.col("_total") / F.col("_n"), 2)).alias("avg_wait_ms"),
-        F.when(has_n, F.round(F.sqrt(F.col("_var_n") / F.col("_n")), 2)).alias("stdev_wait_ms"),
-        F.when(has_n, F.round(F.col("_n")).cast("bigint")).alias("wait_count"),
+        F.when(has_n, F.round(stable(F.col("_total") / F.col("_n")), 2)).alias("avg_wait_ms"),
+        F.when(has_n, F.round(stable(F.sqrt(F.col("_var_n") / F.col("_n"))), 2)).alias("stdev_wait_ms"),
+        F.when(has_n, F.round(stable(F.col("_n"))).cast("bigint")).alias("wait_count"),
     )
 
 
