@@ -116,3 +116,40 @@ def oversized_logs(catalog: DataFrame, as_of: datetime, min_mb: int = 5120) -> D
         log_mb.alias("log_mb"),
         F.when(finding == "OVERSIZED", not_simple).alias("needs_log_backup"),
     )
+
+
+# Option columns of the catalog export, reported by ``store_options``.
+CATALOG_OPTIONS = (
+    "state_desc",
+    "recovery_model_desc",
+    "log_reuse_wait_desc",
+    "compatibility_level",
+    "is_query_store_on",
+    "is_read_only",
+    "is_hadr_enabled",
+    "is_primary_replica",
+)
+
+
+def store_options(
+    options: DataFrame,
+    catalog: DataFrame,
+    as_of: datetime,
+    option: str | None = "is_query_store_on",
+) -> DataFrame:
+    """Option values of online user databases as (database, option, value) rows.
+
+    ``options`` has one row per (server_id, database_name) and one column per
+    option; every column becomes a row, NULL values are omitted, and only the
+    named option is kept (all when ``option`` is None).
+    """
+    databases = online(user_databases(latest_snapshot(catalog, as_of)))
+    scoped = scope_to(options, databases)
+    columns = [c for c in scoped.columns if c not in ("server_id", "database_name")]
+    rows = scoped.select(
+        "server_id", "database_name", *[F.col(c).cast("string").alias(c) for c in columns]
+    ).unpivot(["server_id", "database_name"], columns, "option_name", "option_value")
+    rows = rows.filter(F.col("option_value").isNotNull())
+    if option is not None:
+        rows = rows.filter(F.col("option_name") == option)
+    return rows.orderBy("server_id", "database_name", "option_name")

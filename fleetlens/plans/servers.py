@@ -45,3 +45,16 @@ def backup_durations(spark: SparkSession, root: str, as_of: datetime = REPORT_AS
 
 def wait_pareto(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     return waits.wait_pareto(read_table(spark, root, "wait_stats"), as_of)
+
+
+def store_options(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """The query-store switch of every online user database, from the latest catalog export."""
+    catalog_df = _catalog(spark, root)
+    options = catalog.latest_snapshot(catalog_df, as_of).select(
+        "server_id", "database_name", *catalog.CATALOG_OPTIONS
+    )
+    return catalog.store_options(options, catalog_df, as_of)
+
+
+def database_sizes(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return backups.database_sizes(_catalog(spark, root), _backups(spark, root), as_of)
