@@ -239,7 +239,11 @@ def top_waiting_plans(qs: QueryStore, as_of: datetime, lookback: timedelta = tim
 
 
 def query_history(qs: QueryStore) -> DataFrame:
-    """Every runtime row of every query, with the wait rows of the same plan and interval."""
+    """Every runtime row of every query, with the wait rows of the same plan and interval.
+
+    Rows of one query sit together in one partition, newest first; no global
+    sort is needed for that order.
+    """
     waits = qs.query_waits.select(
         *K, "plan_id", "runtime_stats_interval_id", "wait_category", "wait_category_desc", "total_query_wait_time_ms"
     )
@@ -261,7 +265,8 @@ def query_history(qs: QueryStore) -> DataFrame:
             "wait_category_desc",
             "total_query_wait_time_ms",
         )
-        .orderBy(*K, "query_id", F.col("last_execution_time").desc(), "runtime_stats_id", "wait_category")
+        .repartition(*K, "query_id")
+        .sortWithinPartitions(*K, "query_id", F.col("last_execution_time").desc(), "runtime_stats_id", "wait_category")
     )
 
 

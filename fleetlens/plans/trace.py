@@ -108,5 +108,14 @@ def trace_history_increment(spark: SparkSession, root: str, history: str | None
 
 
 def trace_retention(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, days: int = 15) -> DataFrame:
-    """Trace history rows inside the 15-day retention period, plus undated rows."""
-    return trace.retained(_trace(spark, root), as_of, days)
+    """Trace history rows inside the 15-day retention period, plus undated rows.
+
+    The exported rows are stored as a day-partitioned history, and retention
+    writes the retained part as a new version: old day partitions are pruned,
+    the boundary day is filtered, undated rows and repeats stay.
+    """
+    work = shared_work_dir(spark, "trace_retention")
+    trace_history.write_history_table(_trace(spark, root), f"{work}/history")
+    cutoff = trace.retention_cutoff_day(as_of, days)
+    retained = trace_history.retain(spark, f"{work}/history", f"{work}/retained", cutoff)
+    return retained.select(*trace.TRACE_COLUMNS)

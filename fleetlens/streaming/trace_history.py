@@ -100,3 +100,33 @@ def backfill(trace: DataFrame, path: str, batch_id: int) -> None:
 def history_events(spark: SparkSession, path: str) -> DataFrame:
     """The history's events with their event date, without the batch bookkeeping."""
     return read_history(spark, path).drop("batch_id")
+
+
+def write_history_table(trace: DataFrame, path: str) -> None:
+    """Store trace rows as they are (repeats kept) as a table partitioned by start day."""
+    (
+        with_event_date(trace.select(*TRACE_COLUMNS))
+        .repartition("event_date")
+        .sortWithinPartitions("server_id", "start_time")
+        .write.partitionBy("event_date")
+        .parquet(path)
+    )
+
+
+def retain(spark: SparkSession, path: str, out: str, cutoff) -> DataFrame:
+    """Write the retained part of the day-partitioned table at ``path`` as a new version at ``out``.
+
+    Whole day partitions before the cutoff's day are never read (partition
+    pruning drops them); the boundary day is filtered row by row; undated
+    rows stay.  The new version becomes visible only when Spark commits the
+    job, so readers switch from ``path`` to ``out`` atomically, and the
+    source folder is never edited.
+    """
+    cutoff_day = cutoff.date() if hasattr(cutoff, "date") else cutoff
+    history = spark.read.parquet(path)
+    kept = history.filter(
+        F.col("event_date").isNull()
+        | ((F.col("event_date") >= F.lit(cutoff_day)) & (F.col("start_time") >= F.lit(cutoff)))
+    )
+    kept.write.partitionBy("event_date").parquet(out)
+    return spark.read.parquet(out)
