@@ -1,4 +1,4 @@
-"""Server wait statistics: the Pareto of non-benign waits in the latest snapshot."""
+"""Server wait statistics: the Pareto of non-benign waits, and counter deltas between snapshots."""
 
 from __future__ import annotations
 
@@ -149,3 +149,51 @@ def wait_pareto(
         (signal_s / count).cast("decimal(16,4)").alias("avg_signal_s"),
         F.col("rank").cast("int").alias("rank"),
     )
+
+
+def wait_deltas(wait_stats: DataFrame) -> DataFrame:
+    """Wait time accrued between consecutive counter snapshots of each server and wait type.
+
+    Counters are cumulative since the server started, so the difference of two
+    readings is the activity in between.  When a counter went down the server
+    restarted in between, and the newer reading itself is the accrued amount.
+    The first snapshot of each series has no predecessor and gives no row.
+    """
+    w = Window.partitionBy("server_id", "wait_type").orderBy("snapshot_ts")
+    counters = ("waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms")
+    prev = wait_stats.select(
+        "server_id",
+        "wait_type",
+        "snapshot_ts",
+        *counters,
+        F.lag("snapshot_ts").over(w).alias("previous_snapshot_ts"),
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in counters],
+    ).filter(F.col("previous_snapshot_ts").isNotNull())
+    reset = F.lit(False)
+    for c in counters:
+        reset = reset | (F.col(c) < F.col(f"_prev_{c}"))
+
+    def delta(c: str):
+        return F.when(reset, F.col(c)).otherwise(F.col(c) - F.col(f"_prev_{c}"))
+
+    return prev.select(
+        "server_id",
+        "wait_type",
+        "previous_snapshot_ts",
+        "snapshot_ts",
+        (F.unix_micros("snapshot_ts") - F.unix_micros("previous_snapshot_ts")).alias("_us"),
+        delta("waiting_tasks_count").alias("waiting_tasks_delta"),
+        delta("wait_time_ms").alias("wait_time_ms_delta"),
+        delta("signal_wait_time_ms").alias("signal_wait_time_ms_delta"),
+        reset.alias("counters_reset"),
+    ).select(
+        "server_id",
+        "wait_type",
+        "previous_snapshot_ts",
+        "snapshot_ts",
+        (F.col("_us") / 1e6).alias("interval_s"),
+        "waiting_tasks_delta",
+        "wait_time_ms_delta",
+        "signal_wait_time_ms_delta",
+        "counters_reset",
+    )

@@ -58,3 +58,11 @@ def store_options(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF
 
 def database_sizes(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     return backups.database_sizes(_catalog(spark, root), _backups(spark, root), as_of)
+
+
+def wait_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return waits.wait_deltas(read_table(spark, root, "wait_stats"))
+
+
+def missing_log_backups(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return backups.missing_log_backups(_catalog(spark, root), _backups(spark, root), as_of)

@@ -89,3 +89,39 @@ def test_wait_pareto_keeps_the_crossing_row(spark):
     rows.append(("s", snap, "W9", 9, 0, 50, 0, 1))
     out = waits.wait_pareto(spark.createDataFrame(rows, WAIT_STATS), AS_OF).collect()
     assert sorted((r.rank, r.wait_type) for r in out) == [(1, "W0"), (2, "W1"), (3, "W2")]
+
+
+def test_wait_deltas_difference_and_reset(spark):
+    t = [AS_OF - dt.timedelta(hours=h) for h in (3, 2, 1)]
+    rows = [
+        ("s", t[0], "W", 1, 10, 100, 5, 1),
+        ("s", t[1], "W", 1, 15, 160, 9, 1),
+        ("s", t[2], "W", 1, 2, 30, 1, 1),  # lower than before: the server restarted
+    ]
+    out = sorted(waits.wait_deltas(spark.createDataFrame(rows, WAIT_STATS)).collect(), key=lambda r: r.snapshot_ts)
+    assert [(r.waiting_tasks_delta, r.wait_time_ms_delta, r.counters_reset) for r in out] == [(5, 60, False), (2, 30, True)]
+    assert out[0].interval_s == 3600.0
+
+
+def test_missing_log_backups(spark):
+    from fleetlens.operators.backups import missing_log_backups
+    from fleetlens.sources.schemas import BACKUP_HISTORY, DATABASE_CATALOG
+
+    snap = AS_OF - dt.timedelta(days=1)
+
+    def db(name, dbid, model, state="ONLINE"):
+        return ("s", name, dbid, snap, 0, state, model, None, 150, True, False, False, None, None, None, None, None)
+
+    catalog = spark.createDataFrame(
+        [db("fresh", 5, "FULL"), db("stale", 6, "full "), db("never", 7, "BULK_LOGGED"), db("simple", 8, "SIMPLE"),
+         db("master", 1, "FULL"), db("off", 9, "FULL", "OFFLINE")],
+        DATABASE_CATALOG,
+    )
+
+    def log_backup(name, hours_ago):
+        t = AS_OF - dt.timedelta(hours=hours_ago)
+        return (1, "s", name, 1, "L", t, t, 1, 1, "x.trn", False, "FULL")
+
+    backups = spark.createDataFrame([log_backup("fresh", 2), log_backup("stale", 30)], BACKUP_HISTORY)
+    out = {r.database_name: r.hours_since_log_backup for r in missing_log_backups(catalog, backups, AS_OF).collect()}
+    assert out == {"stale": 30, "never": None}
