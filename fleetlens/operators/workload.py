@@ -41,10 +41,14 @@ class QueryStore:
     query_texts: DataFrame
     runtime_intervals: DataFrame
     query_waits: DataFrame
+    # True when runtime_stats already holds one row per runtime row (an ingested fact table).
+    runtime_deduplicated: bool = False
 
 
 def runtime_rows(qs: QueryStore) -> DataFrame:
     """The newest export of every runtime row; exact repeats count once."""
+    if qs.runtime_deduplicated:
+        return qs.runtime_stats
     return newest_per_key(qs.runtime_stats, [*K, "runtime_stats_id"])
 
 

@@ -7,7 +7,8 @@ and returns a DataFrame; reporting parameters default to the monthly run
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from fleetlens.operators import catalog, workload
 from fleetlens.operators.workload import QueryStore
 from fleetlens.plans.defaults import REPORT_AS_OF, REPORT_END, REPORT_START
 from fleetlens.sources.readers import read_table, shared_work_dir
+from fleetlens.sources.schemas import RUNTIME_STATS
 
 
 def load_query_store(spark: SparkSession, root: str) -> QueryStore:
@@ -29,6 +31,25 @@ def load_query_store(spark: SparkSession, root: str) -> QueryStore:
     )
 
 
+def load_ingested_store(spark: SparkSession, root: str, fact: str, since: datetime | None = None) -> QueryStore:
+    """The query store with runtime rows read from an ingested fact table (see ``query_store_ingest``).
+
+    The fact already holds one row per runtime row, so no report shuffles
+    the history to de-duplicate it again.  With ``since``, only the day
+    partitions of intervals starting on or after that day are read, which is
+    exact for reports that keep runtime rows by interval start.
+    """
+    rows = spark.read.parquet(fact)
+    if since is not None:
+        rows = rows.filter(F.col("interval_day") >= F.lit(since.date()))
+    runtime = rows.select(*RUNTIME_STATS.fieldNames())
+    return replace(load_query_store(spark, root), runtime_stats=runtime, runtime_deduplicated=True)
+
+
+def _store(spark: SparkSession, root: str, fact: str | None, since: datetime) -> QueryStore:
+    return load_ingested_store(spark, root, fact, since) if fact else load_query_store(spark, root)
+
+
 def latest_snapshot(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     return catalog.latest_snapshot(read_table(spark, root, "database_catalog"), as_of)
 
@@ -49,8 +70,8 @@ def slowest_plans(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF
     return workload.slowest_plans(load_query_store(spark, root), as_of)
 
 
-def top_physical_reads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    return workload.top_physical_reads(load_query_store(spark, root), as_of)
+def top_physical_reads(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, fact: str | None = None) -> DataFrame:
+    return workload.top_physical_reads(_store(spark, root, fact, as_of - timedelta(hours=24)), as_of)
 
 
 def multi_plan_queries(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
@@ -69,13 +90,16 @@ def query_history(spark: SparkSession, root: str) -> DataFrame:
     return workload.query_history(load_query_store(spark, root))
 
 
-def plan_regressions(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    return workload.plan_regressions(load_query_store(spark, root), as_of)
+def plan_regressions(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, fact: str | None = None) -> DataFrame:
+    return workload.plan_regressions(_store(spark, root, fact, as_of - timedelta(hours=48)), as_of)
 
 
-def fingerprint_stats(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, days: int = 7) -> DataFrame:
+def fingerprint_stats(
+    spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, days: int = 7, fact: str | None = None
+) -> DataFrame:
     databases = catalog.eligible_databases(read_table(spark, root, "database_catalog"), as_of)
-    return workload.fingerprint_stats(load_query_store(spark, root), databases, as_of, days=days)
+    qs = _store(spark, root, fact, as_of - timedelta(days=days))
+    return workload.fingerprint_stats(qs, databases, as_of, days=days)
 
 
 def top_fingerprints(
@@ -160,9 +184,9 @@ def top_consumers(spark: SparkSession, root: str, start: datetime = REPORT_START
     return workload.top_consumers(load_query_store(spark, root), start, end)
 
 
-def workload_share(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def workload_share(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, fact: str | None = None) -> DataFrame:
     databases = catalog.eligible_databases(read_table(spark, root, "database_catalog"), as_of)
-    return workload.workload_share(load_query_store(spark, root), databases, as_of)
+    return workload.workload_share(_store(spark, root, fact, as_of - timedelta(days=1)), databases, as_of)
 
 
 def query_store_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
