@@ -111,3 +111,14 @@ def ticks_to_time(snapshot_ts: str, ms_ticks: str, tick: str) -> Column:
 def action(name: str) -> Column:
     """Value of one attached action of an extended event, NULL when absent."""
     return F.col("actions").getItem(name)
+
+
+def spread_by_day(df: DataFrame, day: str, spread: int = 16) -> DataFrame:
+    """Repartition rows for a day-partitioned write, spreading each day over ``spread`` tasks.
+
+    Partitioning on the day alone would give one task all rows of a busy
+    day; a hash of the whole row splits every day into ``spread`` parts, so
+    each day still lands in a bounded number of files.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    return df.repartition(F.col(day), salt)

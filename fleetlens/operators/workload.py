@@ -245,8 +245,9 @@ def top_waiting_plans(qs: QueryStore, as_of: datetime, lookback: timedelta = tim
 def query_history(qs: QueryStore) -> DataFrame:
     """Every runtime row of every query, with the wait rows of the same plan and interval.
 
-    Rows of one query sit together in one partition, newest first; no global
-    sort is needed for that order.
+    Sorted by query, newest first.  The sort range-partitions on the whole
+    sort key, so a query with very many rows is split by time across tasks
+    rather than held by one.
     """
     waits = qs.query_waits.select(
         *K, "plan_id", "runtime_stats_interval_id", "wait_category", "wait_category_desc", "total_query_wait_time_ms"
@@ -269,8 +270,7 @@ def query_history(qs: QueryStore) -> DataFrame:
             "wait_category_desc",
             "total_query_wait_time_ms",
         )
-        .repartition(*K, "query_id")
-        .sortWithinPartitions(*K, "query_id", F.col("last_execution_time").desc(), "runtime_stats_id", "wait_category")
+        .orderBy(*K, "query_id", F.col("last_execution_time").desc(), "runtime_stats_id", "wait_category")
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions.columns import spread_by_day
 from fleetlens.operators.trace import TRACE_COLUMNS, distinct_events, new_events, with_event_date
 from fleetlens.sources.schemas import TRACE_EVENTS
 
@@ -53,9 +54,7 @@ def write_batch(events: DataFrame, path: str, batch_id: int) -> None:
     history = history.filter(F.col("event_date").isin(*[d for d in dates if d is not None]) | F.col("event_date").isNull())
     rows = new_events(fresh, history)
     (
-        with_event_date(rows)
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .repartition("event_date")
+        spread_by_day(with_event_date(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), "event_date")
         .sortWithinPartitions("server_id", "start_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -105,8 +104,7 @@ def history_events(spark: SparkSession, path: str) -> DataFrame:
 def write_history_table(trace: DataFrame, path: str) -> None:
     """Store trace rows as they are (repeats kept) as a table partitioned by start day."""
     (
-        with_event_date(trace.select(*TRACE_COLUMNS))
-        .repartition("event_date")
+        spread_by_day(with_event_date(trace.select(*TRACE_COLUMNS)), "event_date")
         .sortWithinPartitions("server_id", "start_time")
         .write.partitionBy("event_date")
         .parquet(path)
