@@ -124,3 +124,25 @@ def retained(history: DataFrame, as_of: datetime, days: int = 15) -> DataFrame:
 
 def retention_cutoff_day(as_of: datetime, days: int = 15) -> datetime:
     return as_of - timedelta(days=days)
+
+
+def file_growth_summary(trace: DataFrame) -> DataFrame:
+    """Auto-growth events per server, database, file and UTC day: count, total and longest duration.
+
+    Frequent growth of one file points at an undersized file or a too small
+    growth increment.  Durations are reported in ms (the trace records µs);
+    events without a start time are not assigned to a day and are left out.
+    """
+    report = TRACE_REPORTS["file_growth"]
+    return (
+        trace.filter(report.rule() & F.col("start_time").isNotNull())
+        .select("server_id", "database_name", "file_name", *report.extra(), F.to_date("start_time").alias("day"), "duration", "start_time")
+        .groupBy("server_id", "database_name", "file_name", "class_label", "day")
+        .agg(
+            F.count(F.lit(1)).alias("growth_events"),
+            (F.sum("duration") / 1000).alias("total_duration_ms"),
+            (F.max("duration") / 1000).alias("max_duration_ms"),
+            F.min("start_time").alias("first_growth"),
+            F.max("start_time").alias("last_growth"),
+        )
+    )

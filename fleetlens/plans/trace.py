@@ -65,6 +65,10 @@ def trace_auto_statistics(spark: SparkSession, root: str) -> DataFrame:
     return trace.trace_report(_trace(spark, root), "auto_statistics")
 
 
+def file_growth_summary(spark: SparkSession, root: str) -> DataFrame:
+    return trace.file_growth_summary(_trace(spark, root))
+
+
 def split_trace_rejects(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows fit for the history, and rejects (missing server or class) with source and payload."""
     tagged = events.withColumn("_source", F.input_file_name())

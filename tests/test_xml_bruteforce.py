@@ -123,3 +123,17 @@ def test_blocking_pairs_bruteforce(spark, dataset):
         for r in xevents.blocking_pairs(spark, root).collect()
     ]
     assert sorted(got, key=str) == sorted(expected, key=str) and len(expected) > 0
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_daily_cpu_usage_bruteforce(spark, dataset):
+    root = data_dir(dataset)
+    best = _newest(_rows(root, "ring_buffers"), "RING_BUFFER_SCHEDULER_MONITOR", lambda r: "<SystemHealth>" in r["record"])
+    days: dict = {}
+    for (server, _rid), (r, doc) in best.items():
+        event = _utc(r["snapshot_ts"]) - dt.timedelta(milliseconds=r["ms_ticks"] - r["tick"])
+        proc = _int(doc.findtext("SchedulerMonitorEvent/SystemHealth/ProcessUtilization"))
+        days.setdefault((server, event.date()), []).append(proc)
+    expected = {(s, d, len(v), max(x for x in v if x is not None)) for (s, d), v in days.items()}
+    got = {(r.server_id, r.day, r.samples, r.max_process_pct) for r in ring_buffers.daily_cpu_usage(spark, root).collect()}
+    assert got == expected and len(expected) > 0
