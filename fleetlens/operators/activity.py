@@ -188,9 +188,11 @@ def temp_statements(
 def top_cached_statements(query_stats: DataFrame, sql_text: DataFrame, n: int = 10) -> DataFrame:
     """Per server and snapshot, the cached statements with the highest mean CPU.
 
-    Means and millisecond totals use integer division, as the counters are
-    whole microseconds and counts.  Statements never executed have no mean
-    and rank last.
+    ``query_stats`` holds one row per cached plan and statement (``plan_handle``,
+    ``sql_handle`` and the statement's offsets).  Means and millisecond totals
+    use integer division, as the counters are whole microseconds and counts.
+    Statements never executed have no mean and rank last; ties are broken by
+    handle and offset, so the ranking is deterministic.
     """
     text = sql_text.select("server_id", F.col("handle").alias("sql_handle"), F.col("text").alias("batch_text"))
     rows = query_stats.join(text, ["server_id", "sql_handle"])
@@ -203,6 +205,7 @@ def top_cached_statements(query_stats: DataFrame, sql_text: DataFrame, n: int =
         *SNAP,
         "sql_handle",
         "statement_start_offset",
+        "plan_handle",
         "batch_text",
         statement_text(F.col("batch_text"), F.col("statement_start_offset"), F.col("statement_end_offset")).alias(
             "statement_text"
@@ -217,7 +220,7 @@ def top_cached_statements(query_stats: DataFrame, sql_text: DataFrame, n: int =
     top = top_k(
         ranked,
         SNAP,
-        [F.col("_order").desc_nulls_last(), F.col("sql_handle"), F.col("statement_start_offset")],
+        [F.col("_order").desc_nulls_last(), F.col("sql_handle"), F.col("statement_start_offset"), F.col("plan_handle")],
         n,
     )
-    return top.drop("_order", "sql_handle", "statement_start_offset").withColumn("rank", F.col("rank").cast("int"))
+    return top.drop("_order", "sql_handle", "statement_start_offset", "plan_handle").withColumn("rank", F.col("rank").cast("int"))

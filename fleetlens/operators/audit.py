@@ -134,16 +134,17 @@ def tagged_tables(
     )
 
 
+# Plan-forcing details of a recommendation; ids and counts are read as 64-bit, as in the query store.
 PLAN_FORCE = T.StructType(
     [
-        T.StructField("queryId", T.IntegerType()),
-        T.StructField("regressedPlanId", T.IntegerType()),
-        T.StructField("recommendedPlanId", T.IntegerType()),
-        T.StructField("regressedPlanErrorCount", T.IntegerType()),
-        T.StructField("recommendedPlanErrorCount", T.IntegerType()),
-        T.StructField("regressedPlanExecutionCount", T.IntegerType()),
+        T.StructField("queryId", T.LongType()),
+        T.StructField("regressedPlanId", T.LongType()),
+        T.StructField("recommendedPlanId", T.LongType()),
+        T.StructField("regressedPlanErrorCount", T.LongType()),
+        T.StructField("recommendedPlanErrorCount", T.LongType()),
+        T.StructField("regressedPlanExecutionCount", T.LongType()),
         T.StructField("regressedPlanCpuTimeAverage", T.DoubleType()),
-        T.StructField("recommendedPlanExecutionCount", T.IntegerType()),
+        T.StructField("recommendedPlanExecutionCount", T.LongType()),
         T.StructField("recommendedPlanCpuTimeAverage", T.DoubleType()),
     ]
 )

@@ -85,8 +85,12 @@ def test_temp_statements_keeps_idle_sessions(spark):
 
 def test_top_cached_statements_integer_means(spark):
     stats = spark.createDataFrame(
-        [("s", T0, b"\x01", 0, -1, 3, 10_000, 20_000, 10), ("s", T0, b"\x02", 0, -1, 0, 5, 5, 5), ("s", T0, b"\x03", 0, -1, 1, 9_999, 9_999, 1)],
-        "server_id string, snapshot_ts timestamp, sql_handle binary, statement_start_offset int, statement_end_offset int, execution_count bigint, total_worker_time bigint, total_elapsed_time bigint, total_logical_reads bigint",
+        [
+            ("s", T0, b"\x01", 0, -1, b"\x11", 3, 10_000, 20_000, 10),
+            ("s", T0, b"\x02", 0, -1, b"\x12", 0, 5, 5, 5),
+            ("s", T0, b"\x03", 0, -1, b"\x13", 1, 9_999, 9_999, 1),
+        ],
+        "server_id string, snapshot_ts timestamp, sql_handle binary, statement_start_offset int, statement_end_offset int, plan_handle binary, execution_count bigint, total_worker_time bigint, total_elapsed_time bigint, total_logical_reads bigint",
     )
     text = spark.createDataFrame([("s", b"\x01", "A"), ("s", b"\x02", "B"), ("s", b"\x03", "C")], TEXT)
     out = activity.top_cached_statements(stats, text, n=2).collect()
