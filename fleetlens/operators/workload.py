@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import (
@@ -282,7 +282,13 @@ def plan_regressions(
     Pairs are found by an equi-join on (server, database, query) with the
     time, plan and duration conditions as a residual; both sides are already
     cut to the lookback window, so a query contributes at most its runtime
-    rows of that window.  Text is attached after pairing.
+    rows of that window.  Before pairing, each side keeps only rows that can
+    be part of a pair: an earlier row needs some later row more than
+    ``factor`` times as slow, a later row some earlier row less than
+    ``1/factor`` as slow (per-query range-window extremes; exact, as they
+    ignore only the plan condition).  The window's partitioning by query is
+    reused by the join, so the pruning costs no extra shuffle.  Text is
+    attached after pairing.
     """
     intervals = _intervals(qs).filter(F.col("interval_start") > F.lit(as_of - lookback))
     rows = (
@@ -292,12 +298,20 @@ def plan_regressions(
         .select(*K, "query_id", "runtime_stats_id", "plan_id", "interval_start", "avg_duration")
         .filter(F.col("avg_duration").isNotNull())
     )
-    first = rows.select(
+    at = Window.partitionBy(*K, "query_id").orderBy(F.unix_micros("interval_start"))
+    later = at.rangeBetween(1, Window.unboundedFollowing)
+    earlier = at.rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        "*",
+        F.max("avg_duration").over(later).alias("_slowest_later"),
+        F.min("avg_duration").over(earlier).alias("_fastest_earlier"),
+    )
+    first = rows.filter(F.col("_slowest_later") > F.lit(factor) * F.col("avg_duration")).select(
         *K,
         "query_id",
         *[F.col(c).alias(f"{c}_1") for c in ("runtime_stats_id", "plan_id", "interval_start", "avg_duration")],
     )
-    second = rows.select(
+    second = rows.filter(F.col("avg_duration") > F.lit(factor) * F.col("_fastest_earlier")).select(
         *K,
         "query_id",
         *[F.col(c).alias(f"{c}_2") for c in ("runtime_stats_id", "plan_id", "interval_start", "avg_duration")],
