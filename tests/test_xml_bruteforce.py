@@ -101,6 +101,69 @@ def test_security_and_exception_bruteforce(spark, dataset):
     assert got == exc
 
 
+def _child_text(parent, name):
+    """Text of the first direct child ``name``; NULL when absent or empty."""
+    if parent is None:
+        return None
+    node = parent.find(name)
+    return node.text if node is not None and node.text else None
+
+
+def _event_time(r):
+    return _utc(r["snapshot_ts"]) - dt.timedelta(milliseconds=r["ms_ticks"] - r["tick"])
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_connectivity_bruteforce(spark, dataset):
+    root = data_dir(dataset)
+    flags = ("PhysicalConnectionIsKilled", "DisconnectDueToReadError", "NetworkErrorFoundInInputStream",
+             "ErrorFoundBeforeLogin", "SessionIsKilled", "NormalDisconnect", "NormalLogout")
+    expected = set()
+    for (server, rid), (r, doc) in _newest(_rows(root, "ring_buffers"), "RING_BUFFER_CONNECTIVITY").items():
+        rec = doc.find("ConnectivityTraceRecord")
+        session = _int(_child_text(rec, "Spid"))
+        if session is None or session == 0:
+            continue
+        disconnect = rec.find("TdsDisconnectFlags")
+        expected.add((
+            server, rid, _event_time(r), _child_text(rec, "RecordType"), session, _child_text(rec, "RemoteHost"),
+            _int(_child_text(rec, "RemotePort")), _int(_child_text(rec, "LocalPort")),
+            _int(_child_text(rec.find("TdsBuffersInformation"), "TdsInputBufferBytes")),
+            tuple(_int(_child_text(disconnect, f)) for f in flags),
+        ))
+    got = {
+        (r.server_id, r.record_id, r.event_time, r.record_type, r.session_id, r.remote_host, r.remote_port,
+         r.local_port, r.tds_input_buffer_bytes,
+         (r.physical_connection_is_killed, r.disconnect_due_to_read_error, r.network_error_found_in_input_stream,
+          r.error_found_before_login, r.session_is_killed, r.normal_disconnect, r.normal_logout))
+        for r in ring_buffers.connectivity_events(spark, root).collect()
+    }
+    assert got == expected and len(expected) > 0
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_memory_pressure_bruteforce(spark, dataset):
+    root = data_dir(dataset)
+    expected = set()
+    for (server, rid), (r, doc) in _newest(_rows(root, "ring_buffers"), "RING_BUFFER_RESOURCE_MONITOR").items():
+        monitor, node, system = doc.find("ResourceMonitor"), doc.find("MemoryNode"), doc.find("MemoryRecord")
+        expected.add((
+            server, rid, _event_time(r), _child_text(monitor, "Notification"),
+            _int(_child_text(monitor, "IndicatorsProcess")),
+            _int(node.get("id")) if node is not None else None,
+            _int(_child_text(node, "CommittedMemory")), _int(_child_text(node, "AWEMemory")),
+            _int(_child_text(system, "MemoryUtilization")), _int(_child_text(system, "AvailablePhysicalMemory")),
+            _int(_child_text(system, "AvailableVirtualAddressSpace")),
+        ))
+    got = {
+        (r.server_id, r.record_id, r.event_time, r.notification, r.indicators_process, r.memory_node_id,
+         r.committed_memory, r.awe_memory, r.memory_utilization, r.available_physical_memory,
+         r.available_virtual_address_space)
+        for r in ring_buffers.memory_pressure_events(spark, root).collect()
+    }
+    assert got == expected and len(expected) > 0
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_blocking_pairs_bruteforce(spark, dataset):
     root = data_dir(dataset)
