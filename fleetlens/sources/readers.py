@@ -8,6 +8,7 @@ single broken server or database export does not stop a fleet-wide report.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +61,16 @@ def shared_work_dir(spark: SparkSession, job: str) -> str:
     The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint
     directory), which on a cluster names storage every executor can reach.
     Each call returns a new, unique sub-folder, so a run never touches files
-    written by another run.
+    written by another run.  Only in local mode, where every executor is this
+    process, is an unset setting filled with a fresh local folder; on a
+    cluster it must be set.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="fleetlens-work-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; it must name a folder shared by all executors"
