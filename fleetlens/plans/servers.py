@@ -66,3 +66,7 @@ def wait_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_log_backups(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     return backups.missing_log_backups(_catalog(spark, root), _backups(spark, root), as_of)
+
+
+def backup_gaps(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return backups.backup_gaps(_catalog(spark, root), _backups(spark, root), as_of)
