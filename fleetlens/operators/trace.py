@@ -146,3 +146,79 @@ def file_growth_summary(trace: DataFrame) -> DataFrame:
             F.max("start_time").alias("last_growth"),
         )
     )
+
+
+# Default-trace class of a failed login, and the message naming the login that failed.
+LOGIN_FAILED_CLASS = 20
+FAILED_LOGIN_MESSAGE = r"(?i)login failed for user '([^']*)'"
+
+
+def failed_logins(trace: DataFrame) -> DataFrame:
+    """Failed logins per server, login, client host, application and UTC day.
+
+    The failing login is read from the message (the trace's login column
+    holds it only sometimes) and compared case-insensitively, as server login
+    names are; exact repeats of an event count once.  Bursts from one host or
+    application point at a wrong password in a deployment or at a password
+    guessing attempt.
+    """
+    events = distinct_events(trace.filter(F.col("event_class") == LOGIN_FAILED_CLASS).select(*TRACE_COLUMNS))
+    named = F.nullif(F.regexp_extract("text_data", FAILED_LOGIN_MESSAGE, 1), F.lit(""))
+    return (
+        events.select(
+            "server_id",
+            F.lower(F.coalesce(named, F.col("login_name"))).alias("login"),
+            "host_name",
+            "application_name",
+            F.to_date("start_time").alias("day"),
+            "start_time",
+        )
+        .groupBy("server_id", "login", "host_name", "application_name", "day")
+        .agg(
+            F.count(F.lit(1)).alias("failures"),
+            F.min("start_time").alias("first_failure"),
+            F.max("start_time").alias("last_failure"),
+        )
+    )
+
+
+# Default-trace classes of object changes, and the change each records.
+SCHEMA_CHANGE_CLASSES = ((46, "Created"), (47, "Deleted"), (164, "Altered"))
+# Object type code of statistics: automatically created statistics are not schema changes.
+STATISTICS_OBJECT_TYPE = 21587
+
+
+def schema_changes(trace: DataFrame) -> DataFrame:
+    """Objects created, deleted or altered, with who and from where, newest first.
+
+    Each change is logged at its begin (sub class 0) and commit; the begin
+    row stands for the change.  Temp-database objects and statistics churn
+    constantly and are left out; exact repeats of an event count once.
+    """
+    classes = [c for c, _ in SCHEMA_CHANGE_CLASSES]
+    change = None
+    for cls, label in SCHEMA_CHANGE_CLASSES:
+        change = (F.when if change is None else change.when)(F.col("event_class") == cls, F.lit(label))
+    begins = trace.filter(
+        F.col("event_class").isin(*classes)
+        & (F.col("event_sub_class") == 0)
+        & (F.coalesce(F.lower("database_name"), F.lit("")) != "tempdb")
+        & (F.coalesce(F.col("object_type"), F.lit(0)) != STATISTICS_OBJECT_TYPE)
+    )
+    return (
+        distinct_events(begins.select(*TRACE_COLUMNS))
+        .select(
+            "server_id",
+            "database_name",
+            "object_id",
+            "object_name",
+            "object_type",
+            change.alias("change"),
+            "login_name",
+            "host_name",
+            "application_name",
+            "spid",
+            "start_time",
+        )
+        .orderBy(F.col("start_time").desc_nulls_last())
+    )

@@ -69,6 +69,14 @@ def file_growth_summary(spark: SparkSession, root: str) -> DataFrame:
     return trace.file_growth_summary(_trace(spark, root))
 
 
+def failed_logins(spark: SparkSession, root: str) -> DataFrame:
+    return trace.failed_logins(_trace(spark, root))
+
+
+def schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    return trace.schema_changes(_trace(spark, root))
+
+
 def split_trace_rejects(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows fit for the history, and rejects (missing server or class) with source and payload."""
     tagged = events.withColumn("_source", F.input_file_name())
