@@ -365,26 +365,35 @@ def fingerprint_stats(
     """
     intervals = _intervals(qs).filter(F.col("interval_start") >= F.lit(as_of - timedelta(days=days)))
     queries = _queries(qs).filter(~F.col("is_internal_query")).select(*K, "query_id", "query_hash")
-    rows = (
-        scope_to(runtime_rows(qs), databases)
-        .join(intervals, [*K, "runtime_stats_interval_id"])
-        .join(_plans(qs), [*K, "plan_id"])
-        .join(queries, [*K, "query_id"])
+    rows = runtime_rows(qs).join(intervals, [*K, "runtime_stats_interval_id"])
+    totals = {
+        "_duration": "avg_duration",
+        "_cpu": "avg_cpu_time",
+        "total_logical_reads": "avg_logical_io_reads",
+        "total_physical_reads": "avg_physical_io_reads",
+        "total_memory": "avg_query_max_used_memory",
+    }
+    # Totals are first summed per plan (partial aggregation before the shuffle),
+    # so the database scope and the plan and query lookups see one row per
+    # plan instead of every runtime row; scoping on (server, database) alone
+    # would otherwise shuffle a busy database's rows to one task.  Integer
+    # sums, min and max compose, and the scope is a filter on a key prefix,
+    # so this is exact.
+    per_plan = rows.groupBy(*K, "plan_id").agg(
+        F.sum("count_executions").alias("count_executions"),
+        *[F.sum(weighted(measure).cast("bigint")).alias(name) for name, measure in totals.items()],
+        F.min("interval_start").alias("interval_start"),
+        F.max("interval_end").alias("interval_end"),
     )
-
-    def trunc_total(measure: str) -> Column:
-        return F.sum(weighted(measure).cast("bigint"))
-
     stats = (
-        rows.groupBy(*K, "query_hash")
+        scope_to(per_plan, databases)
+        .join(_plans(qs), [*K, "plan_id"])
+        .join(queries, [*K, "query_id"])
+        .groupBy(*K, "query_hash")
         .agg(
             F.countDistinct("query_id").alias("query_id_count"),
             F.sum("count_executions").alias("execution_count"),
-            trunc_total("avg_duration").alias("_duration"),
-            trunc_total("avg_cpu_time").alias("_cpu"),
-            trunc_total("avg_logical_io_reads").alias("total_logical_reads"),
-            trunc_total("avg_physical_io_reads").alias("total_physical_reads"),
-            trunc_total("avg_query_max_used_memory").alias("total_memory"),
+            *[F.sum(name).alias(name) for name in totals],
             F.min("interval_start").alias("first_start"),
             F.max("interval_end").alias("last_end"),
         )
