@@ -114,6 +114,20 @@ def runtime_fact(qs: QueryStore) -> DataFrame:
     )
 
 
+def _plan_sums(rows: DataFrame, measures: list[str]) -> DataFrame:
+    """Per (server, database, plan): executions and ``sum(avg * count)`` of each measure as ``sum_<measure>``.
+
+    Reports that total runtime rows by query, fingerprint or statement sum per
+    plan first: partial aggregation shrinks the rows before their shuffle, and
+    the plan, query and text lookups then join one row per plan instead of
+    every runtime row.
+    """
+    return rows.groupBy(*K, "plan_id").agg(
+        F.sum("count_executions").alias("count_executions"),
+        *[F.sum(weighted(m)).alias(f"sum_{m}") for m in measures],
+    )
+
+
 def _recent(qs: QueryStore, as_of: datetime, lookback: timedelta) -> DataFrame:
     return runtime_rows(qs).filter(F.col("last_execution_time") > F.lit(as_of - lookback))
 
@@ -543,14 +557,14 @@ def unparameterized_queries(qs: QueryStore) -> DataFrame:
     )
     member_queries = queries.join(hashes.select(*K, "query_hash"), [*K, "query_hash"], "left_semi")
     totals = (
-        runtime_rows(qs)
+        _plan_sums(runtime_rows(qs), ["avg_cpu_time", "avg_duration"])
         .join(_plans(qs), [*K, "plan_id"])
         .join(member_queries, [*K, "query_id"])
         .groupBy(*K, "query_hash")
         .agg(
             F.sum("count_executions").alias("execution_count"),
-            F.sum(weighted("avg_cpu_time")).alias("total_cpu"),
-            F.sum(weighted("avg_duration")).alias("total_duration"),
+            F.sum("sum_avg_cpu_time").alias("total_cpu"),
+            F.sum("sum_avg_duration").alias("total_duration"),
         )
     )
     return (
@@ -586,10 +600,11 @@ RESOURCE_TOTALS = (
 )
 
 
-def _resource_totals() -> list[Column]:
+def _resource_totals(pre_summed: bool = False) -> list[Column]:
+    """The eleven rounded totals; from runtime rows, or from :func:`_plan_sums` rows."""
     out = []
     for name, measure, scale, places in RESOURCE_TOTALS:
-        w = F.sum(weighted(measure))
+        w = F.sum(f"sum_{measure}") if pre_summed else F.sum(weighted(measure))
         scaled = w / 1024 if measure == "avg_log_bytes_used" else w * F.lit(scale)
         out.append(F.round(scaled, places).cast("double").alias(name))
     return out
@@ -682,13 +697,13 @@ def pooled_waits(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
 def top_consumers(qs: QueryStore, start: datetime, end: datetime, n: int = 25) -> DataFrame:
     """Per database, the queries with the greatest total duration, with totals and pooled waits."""
     usage = (
-        _overlapping(qs, start, end)
+        _plan_sums(_overlapping(qs, start, end), [m for _, m, *_ in RESOURCE_TOTALS])
         .join(_plans(qs), [*K, "plan_id"])
         .groupBy(*K, "query_id")
         .agg(
             F.sum("count_executions").alias("execution_count"),
             F.countDistinct("plan_id").alias("plan_count"),
-            *_resource_totals(),
+            *_resource_totals(pre_summed=True),
         )
     )
     waits = (
@@ -735,18 +750,21 @@ def workload_share(
     the top-``n`` cut.
     """
     intervals = _intervals(qs).filter(F.col("interval_start") > F.lit(as_of - timedelta(days=days)))
+    per_plan = _plan_sums(
+        runtime_rows(qs).join(intervals, [*K, "runtime_stats_interval_id"]),
+        ["avg_duration", "avg_cpu_time", "avg_logical_io_reads"],
+    )
     rows = (
-        scope_to(runtime_rows(qs), databases)
-        .join(intervals, [*K, "runtime_stats_interval_id"])
+        scope_to(per_plan, databases)
         .join(_plans(qs), [*K, "plan_id"])
         .join(_queries(qs).select(*K, "query_id", "query_text_id", "object_id"), [*K, "query_id"])
         .join(_texts(qs), [*K, "query_text_id"])
     )
     grouped = rows.groupBy(*K, "object_id", F.substring("query_sql_text", 1, 1000).alias("query_text")).agg(
         F.sum("count_executions").alias("execution_count"),
-        F.sum(weighted("avg_duration")).alias("_duration"),
-        F.sum(weighted("avg_cpu_time")).alias("_cpu"),
-        F.sum(weighted("avg_logical_io_reads")).alias("_reads"),
+        F.sum("sum_avg_duration").alias("_duration"),
+        F.sum("sum_avg_cpu_time").alias("_cpu"),
+        F.sum("sum_avg_logical_io_reads").alias("_reads"),
     )
     grouped = grouped.select(
         "*",
