@@ -132,15 +132,27 @@ def _recent(qs: QueryStore, as_of: datetime, lookback: timedelta) -> DataFrame:
     return runtime_rows(qs).filter(F.col("last_execution_time") > F.lit(as_of - lookback))
 
 
+def _plan_keys(qs: QueryStore) -> DataFrame:
+    """Query and text ids of every plan whose query and text exist; one narrow row per plan.
+
+    Top-n reports join runtime rows to this dimension, rank, and attach the
+    text only to the rows kept: the text never rides through a shuffle of
+    runtime rows, and as every key here has its text (text ids are unique),
+    the late text join neither drops nor repeats a ranked row.
+    """
+    return (
+        _plans(qs)
+        .join(_queries(qs).select(*K, "query_id", "query_text_id"), [*K, "query_id"])
+        .join(_texts(qs).select(*K, "query_text_id"), [*K, "query_text_id"], "left_semi")
+    )
+
+
 def recent_queries(qs: QueryStore, as_of: datetime, lookback: timedelta = timedelta(hours=1), n: int = 10) -> DataFrame:
     """Per database, the newest runtime rows of the lookback window with their text."""
-    rows = (
-        _recent(qs, as_of, lookback)
-        .join(_plans(qs), [*K, "plan_id"])
-        .join(_queries(qs).select(*K, "query_id", "query_text_id"), [*K, "query_id"])
-        .join(_texts(qs), [*K, "query_text_id"])
+    rows = _recent(qs, as_of, lookback).join(_plan_keys(qs), [*K, "plan_id"])
+    ranked = top_k(rows, K, [F.col("last_execution_time").desc(), F.col("runtime_stats_id").desc()], n).join(
+        _texts(qs), [*K, "query_text_id"]
     )
-    ranked = top_k(rows, K, [F.col("last_execution_time").desc(), F.col("runtime_stats_id").desc()], n)
     return ranked.select(
         *K, "runtime_stats_id", "query_id", "query_text_id", "plan_id", "query_sql_text", "last_execution_time", "rank"
     )
@@ -149,7 +161,7 @@ def recent_queries(qs: QueryStore, as_of: datetime, lookback: timedelta = timede
 def execution_counts(qs: QueryStore, as_of: datetime, lookback: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per database and query, executions summed over runtime rows of the window."""
     return (
-        _recent(qs, as_of, lookback)
+        _plan_sums(_recent(qs, as_of, lookback), [])
         .join(_plans(qs), [*K, "plan_id"])
         .groupBy(*K, "query_id")
         .agg(F.sum("count_executions").alias("execution_count"))
@@ -161,13 +173,13 @@ def slowest_plans(qs: QueryStore, as_of: datetime, lookback: timedelta = timedel
     """Per database, the plans with the highest execution-weighted mean duration (µs)."""
     per_plan = (
         _recent(qs, as_of, lookback)
-        .join(_plans(qs), [*K, "plan_id"])
-        .groupBy(*K, "query_id", "plan_id")
+        .groupBy(*K, "plan_id")
         .agg(
             F.sum("count_executions").alias("execution_count"),
             F.sum(weighted("avg_duration")).alias("_w_duration"),
             F.max("last_execution_time").alias("last_execution_time"),
         )
+        .join(_plans(qs), [*K, "plan_id"])
         .withColumn(
             "avg_duration_us",
             F.when(F.col("execution_count") != 0, F.round(F.col("_w_duration") / F.col("execution_count"), 2)),
@@ -183,11 +195,10 @@ def top_physical_reads(qs: QueryStore, as_of: datetime, lookback: timedelta = ti
     rows = (
         runtime_rows(qs)
         .join(intervals, [*K, "runtime_stats_interval_id"])
-        .join(_plans(qs), [*K, "plan_id"])
-        .join(_queries(qs).select(*K, "query_id", "query_text_id"), [*K, "query_id"])
-        .join(_texts(qs), [*K, "query_text_id"])
+        .join(_plan_keys(qs), [*K, "plan_id"])
     )
-    ranked = top_k(rows, K, [F.col("avg_physical_io_reads").desc_nulls_last(), F.col("runtime_stats_id").asc()], n)
+    order = [F.col("avg_physical_io_reads").desc_nulls_last(), F.col("runtime_stats_id").asc()]
+    ranked = top_k(rows, K, order, n).join(_texts(qs), [*K, "query_text_id"])
     return ranked.select(
         *K,
         "runtime_stats_id",
