@@ -259,9 +259,9 @@ def top_waiting_plans(qs: QueryStore, as_of: datetime, lookback: timedelta = tim
     ran = _recent(qs, as_of, lookback).select(*K, "plan_id", "runtime_stats_interval_id")
     waits = qs.query_waits.join(ran, [*K, "plan_id", "runtime_stats_interval_id"], "left_semi")
     per_plan = (
-        waits.join(_plans(qs), [*K, "plan_id"])
-        .groupBy(*K, "query_id", "plan_id")
+        waits.groupBy(*K, "plan_id")
         .agg(F.sum("total_query_wait_time_ms").alias("total_wait_ms"))
+        .join(_plans(qs), [*K, "plan_id"])
     )
     ranked = top_k(per_plan, K, [F.col("total_wait_ms").desc_nulls_last(), F.col("plan_id").asc()], n)
     return ranked.select(*K, "query_id", "plan_id", "total_wait_ms", "rank")
