@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Scope keys: ids are only unique inside one server, or inside one database.
 SERVER = ("server_id",)
@@ -117,8 +118,20 @@ def spread_by_day(df: DataFrame, day: str, spread: int = 16) -> DataFrame:
     """Repartition rows for a day-partitioned write, spreading each day over ``spread`` tasks.
 
     Partitioning on the day alone would give one task all rows of a busy
-    day; a hash of the whole row splits every day into ``spread`` parts, so
-    each day still lands in a bounded number of files.
+    day; a hash of the row (its columns without maps) splits every day into
+    ``spread`` parts, so each day still lands in a bounded number of files.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    hashable = [f.name for f in df.schema.fields if _hashable(f.dataType)]
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in hashable]), F.lit(spread))
     return df.repartition(F.col(day), salt)
+
+
+def _hashable(dtype: T.DataType) -> bool:
+    """Whether Spark can hash the type: maps, at any depth, have no stable hash."""
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _hashable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_hashable(f.dataType) for f in dtype.fields)
+    return True
