@@ -45,3 +45,12 @@ def test_filters_reach_the_scan(spark):
     plan = final_plan(workload.top_physical_reads(spark, data_dir("sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "start_time" in line][0]
     assert "PushedFilters" in scan and "start_time" in scan.split("PushedFilters")[1]
+
+
+@pytest.mark.parametrize("name", ["fingerprint_stats", "top_consumers", "unparameterized_queries", "workload_share"])
+def test_runtime_rows_are_summed_per_plan_before_lookups(spark, name):
+    # A partial aggregation keyed by (server, database, plan) shrinks runtime rows
+    # before the plan, query and text lookups and before the shuffle.
+    plan = final_plan(REPORTS[name](spark, data_dir("sf0.001")))
+    per_plan = r"HashAggregate\(keys=\[server_id#\d+, database_name#\d+, plan_id#\d+L\], functions=\[partial_sum"
+    assert re.search(per_plan, plan)
