@@ -47,7 +47,8 @@ def load_ingested_store(spark: SparkSession, root: str, fact: str, since: dateti
     return replace(load_query_store(spark, root), runtime_stats=runtime, runtime_deduplicated=True)
 
 
-def _store(spark: SparkSession, root: str, fact: str | None, since: datetime) -> QueryStore:
+def _store(spark: SparkSession, root: str, fact: str | None, since: datetime | None) -> QueryStore:
+    """The raw exports, or with ``fact`` the ingested runtime fact (pruned to days from ``since``)."""
     return load_ingested_store(spark, root, fact, since) if fact else load_query_store(spark, root)
 
 
@@ -167,22 +168,32 @@ def instance_top_queries(
     )
 
 
-def unparameterized_queries(spark: SparkSession, root: str) -> DataFrame:
-    return workload.unparameterized_queries(load_query_store(spark, root))
+def unparameterized_queries(spark: SparkSession, root: str, fact: str | None = None) -> DataFrame:
+    return workload.unparameterized_queries(_store(spark, root, fact, None))
 
 
 def daily_consumption(
-    spark: SparkSession, root: str, start: datetime = REPORT_START, end: datetime = REPORT_END
+    spark: SparkSession,
+    root: str,
+    start: datetime = REPORT_START,
+    end: datetime = REPORT_END,
+    fact: str | None = None,
 ) -> DataFrame:
-    return workload.daily_consumption(load_query_store(spark, root), start, end)
+    return workload.daily_consumption(_store(spark, root, fact, None), start, end)
 
 
 def pooled_waits(spark: SparkSession, root: str, start: datetime = REPORT_START, end: datetime = REPORT_END) -> DataFrame:
     return workload.pooled_waits(load_query_store(spark, root), start, end)
 
 
-def top_consumers(spark: SparkSession, root: str, start: datetime = REPORT_START, end: datetime = REPORT_END) -> DataFrame:
-    return workload.top_consumers(load_query_store(spark, root), start, end)
+def top_consumers(
+    spark: SparkSession,
+    root: str,
+    start: datetime = REPORT_START,
+    end: datetime = REPORT_END,
+    fact: str | None = None,
+) -> DataFrame:
+    return workload.top_consumers(_store(spark, root, fact, None), start, end)
 
 
 def workload_share(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, fact: str | None = None) -> DataFrame:

@@ -10,7 +10,15 @@ import pytest
 from fleetlens.plans import workload
 from tests.compare import assert_same_rows, data_dir, spark_rows
 
-REPORTS = ["fingerprint_stats", "top_physical_reads", "plan_regressions", "workload_share"]
+REPORTS = [
+    "fingerprint_stats",
+    "top_physical_reads",
+    "plan_regressions",
+    "workload_share",
+    "unparameterized_queries",
+    "daily_consumption",
+    "top_consumers",
+]
 
 
 @pytest.fixture(scope="module")
