@@ -214,6 +214,56 @@ def top_physical_reads(qs: QueryStore, as_of: datetime, lookback: timedelta = ti
     )
 
 
+# Execution types of a failed execution: aborted (3) and exception (4).
+FAILED_EXECUTION_TYPES = (3, 4)
+
+
+def forced_plans(qs: QueryStore, as_of: datetime, days: int = 7) -> DataFrame:
+    """Forced plans with their use over the last ``days``, and whether forcing holds.
+
+    Per forced plan: its executions and failed (aborted or exception)
+    executions in runtime rows last executed in the window, and the
+    executions of the same query under other plans.  Status, first match
+    wins: NOT HONORED when other plans of the query ran, FAILING when the
+    forced plan failed, IDLE when it did not run, else OK.
+    """
+    recent = _recent(qs, as_of, timedelta(days=days))
+    count = F.col("count_executions")
+    usage = recent.groupBy(*K, "plan_id").agg(
+        F.sum(count).alias("executions"),
+        F.sum(F.when(F.col("execution_type").isin(*FAILED_EXECUTION_TYPES), count).otherwise(0)).alias("failed"),
+    )
+    per_query = (
+        usage.join(_plans(qs), [*K, "plan_id"])
+        .groupBy(*K, "query_id")
+        .agg(F.sum("executions").alias("query_executions"))
+    )
+    forced = qs.query_plans.filter(F.col("is_forced_plan")).select(
+        *K, "query_id", "plan_id", "last_compile_start_time", F.col("last_execution_time").alias("plan_last_execution_time")
+    )
+    rows = forced.join(usage, [*K, "plan_id"], "left").join(per_query, [*K, "query_id"], "left")
+    executions = F.coalesce(F.col("executions"), F.lit(0))
+    failed = F.coalesce(F.col("failed"), F.lit(0))
+    others = F.coalesce(F.col("query_executions"), F.lit(0)) - executions
+    status = (
+        F.when(others > 0, F.lit("NOT HONORED"))
+        .when(failed > 0, F.lit("FAILING"))
+        .when(executions == 0, F.lit("IDLE"))
+        .otherwise(F.lit("OK"))
+    )
+    return rows.select(
+        *K,
+        "query_id",
+        "plan_id",
+        "last_compile_start_time",
+        "plan_last_execution_time",
+        executions.cast("bigint").alias("executions"),
+        failed.cast("bigint").alias("failed_executions"),
+        others.cast("bigint").alias("other_plan_executions"),
+        status.alias("status"),
+    )
+
+
 def multi_plan_queries(qs: QueryStore, as_of: datetime, lookback: timedelta = timedelta(hours=1)) -> DataFrame:
     """Queries that ran with more than one distinct plan in the window, with their plan ids."""
     distinct_plans = (

@@ -64,6 +64,10 @@ def recent_queries(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
     return workload.recent_queries(load_query_store(spark, root), as_of)
 
 
+def forced_plans(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return workload.forced_plans(load_query_store(spark, root), as_of)
+
+
 def execution_counts(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     return workload.execution_counts(load_query_store(spark, root), as_of)
 
