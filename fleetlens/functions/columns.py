@@ -126,6 +126,21 @@ def spread_by_day(df: DataFrame, day: str, spread: int = 16) -> DataFrame:
     return df.repartition(F.col(day), salt)
 
 
+def balance_by_day(df: DataFrame, day: str) -> DataFrame:
+    """Lay rows out for a day-partitioned batch write, with writer tasks that follow the data.
+
+    With adaptive execution (Spark's default) the rebalance hint partitions
+    by ``day``, splits a busy day into partitions of the advisory size and
+    merges quiet days, so a day of terabytes gets many writers and a day of
+    megabytes one.  Without adaptive execution it falls back to a fixed
+    spread per day (:func:`spread_by_day`).
+    """
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true")
+    if str(adaptive).lower() == "true":
+        return df.hint("rebalance", day)
+    return spread_by_day(df, day)
+
+
 def _hashable(dtype: T.DataType) -> bool:
     """Whether Spark can hash the type: maps, at any depth, have no stable hash."""
     if isinstance(dtype, T.MapType):

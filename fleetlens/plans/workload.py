@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import spread_by_day
+from fleetlens.functions.columns import balance_by_day
 from fleetlens.operators import catalog, workload
 from fleetlens.operators.workload import QueryStore
 from fleetlens.plans.defaults import REPORT_AS_OF, REPORT_END, REPORT_START
@@ -221,7 +221,7 @@ def query_store_ingest(spark: SparkSession, root: str, out: str | None = None) -
 
 def write_day_partitioned(fact: DataFrame, target: str) -> None:
     (
-        spread_by_day(fact.withColumn("interval_day", F.to_date("interval_start")), "interval_day")
+        balance_by_day(fact.withColumn("interval_day", F.to_date("interval_start")), "interval_day")
         .sortWithinPartitions("server_id", "database_name", "runtime_stats_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
