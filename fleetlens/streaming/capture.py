@@ -3,8 +3,8 @@
 Each micro-batch is routed once (an event can feed several routes) and
 written by ``foreachBatch`` under ``route=/event_date=/batch_id=`` with
 dynamic partition overwrite, so a batch replayed after a failure replaces
-its own files.  Each day of a batch is written by a few tasks, so a batch
-adds a bounded number of files per route and day; files are also bounded
+its own files.  Adaptive execution sizes the writers of each day of a
+batch, so a batch adds few files per route and day; files are also bounded
 by ``max_records_per_file``.  Old days are dropped by retention, as with
 the trace history.
 """
@@ -15,20 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.columns import spread_by_day
+from fleetlens.functions.columns import balance_by_day, spread_by_day
 from fleetlens.operators.xevents import blocked_events, blocking_pairs, route_events
 
 CAPTURE_PARTITIONS = ("route", "event_date", "batch_id")
-# Tasks that write one day of one micro-batch, which bounds its files per route and day.
+# Tasks that write one day of a blocking micro-batch: the streaming file sink
+# runs without adaptive execution, so the spread is fixed.
 SPREAD = 4
 
 
 def write_routes(batch: DataFrame, type_map: DataFrame, path: str, batch_id: int, max_records_per_file: int) -> None:
     routed = route_events(batch, type_map).withColumn("event_date", F.to_date("event_time"))
-    # Spread each day over a fixed number of tasks: a batch read by many tasks
-    # would otherwise write one small file per task into every route and day.
+    # Writers sized to each day's rows: a batch read by many tasks would
+    # otherwise write one small file per task into every route and day.
     (
-        spread_by_day(routed, "event_date", SPREAD)
+        balance_by_day(routed, "event_date")
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -12,19 +12,15 @@ by :func:`backfill`.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.columns import balance_by_day, spread_by_day
+from fleetlens.functions.columns import balance_by_day
 from fleetlens.operators.trace import TRACE_COLUMNS, distinct_events, new_events, with_event_date
 from fleetlens.sources.schemas import TRACE_EVENTS
 
 HISTORY_PARTITIONS = ("event_date", "batch_id")
-# How rows are laid out before a day-partitioned write.
-Layout = Callable[[DataFrame, str], DataFrame]
 
 
 def _history_schema() -> str:
@@ -45,13 +41,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch(events: DataFrame, path: str, batch_id: int, layout: Layout = spread_by_day) -> None:
+def write_batch(events: DataFrame, path: str, batch_id: int) -> None:
     """Store events that are new to the history as partition ``batch_id``.
 
     The comparison skips the batch's own partition, so re-running a batch
     after a partial write reproduces the same rows and overwrites them.
-    Stream micro-batches use a fixed spread per day; the batch load and
-    backfill let Spark size the writers to the data (:func:`balance_by_day`).
+    Writers are sized to the data per day (:func:`balance_by_day`); adaptive
+    execution also runs inside stream micro-batches written here.
     """
     spark = events.sparkSession
     fresh = distinct_events(events.select(*TRACE_COLUMNS))
@@ -60,7 +56,7 @@ def write_batch(events: DataFrame, path: str, batch_id: int, layout: Layout = sp
     history = history.filter(F.col("event_date").isin(*[d for d in dates if d is not None]) | F.col("event_date").isNull())
     rows = new_events(fresh, history)
     (
-        layout(with_event_date(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), "event_date")
+        balance_by_day(with_event_date(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), "event_date")
         .sortWithinPartitions("server_id", "start_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -71,7 +67,7 @@ def write_batch(events: DataFrame, path: str, batch_id: int, layout: Layout = sp
 
 def load_history(trace: DataFrame, path: str) -> None:
     """First load: every distinct event of the exported trace, as batch -1."""
-    write_batch(trace, path, -1, balance_by_day)
+    write_batch(trace, path, -1)
 
 
 def ingest_history(
@@ -99,7 +95,7 @@ def ingest_history(
 
 def backfill(trace: DataFrame, path: str, batch_id: int) -> None:
     """Batch pass adding every exported event the history still lacks (late arrivals)."""
-    write_batch(trace, path, batch_id, balance_by_day)
+    write_batch(trace, path, batch_id)
 
 
 def history_events(spark: SparkSession, path: str) -> DataFrame:
