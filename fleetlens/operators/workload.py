@@ -233,18 +233,25 @@ def forced_plans(qs: QueryStore, as_of: datetime, days: int = 7) -> DataFrame:
         F.sum(count).alias("executions"),
         F.sum(F.when(F.col("execution_type").isin(*FAILED_EXECUTION_TYPES), count).otherwise(0)).alias("failed"),
     )
-    per_query = (
-        usage.join(_plans(qs), [*K, "plan_id"])
-        .groupBy(*K, "query_id")
-        .agg(F.sum("executions").alias("query_executions"))
-    )
-    forced = qs.query_plans.filter(F.col("is_forced_plan")).select(
-        *K, "query_id", "plan_id", "last_compile_start_time", F.col("last_execution_time").alias("plan_last_execution_time")
+    # Every plan with its usage, so the query's total is a window over its own
+    # plans (a small group) and the usage is computed once for both figures.
+    plans = qs.query_plans.select(
+        *K,
+        "query_id",
+        "plan_id",
+        "is_forced_plan",
+        "last_compile_start_time",
+        F.col("last_execution_time").alias("plan_last_execution_time"),
     )
-    rows = forced.join(usage, [*K, "plan_id"], "left").join(per_query, [*K, "query_id"], "left")
     executions = F.coalesce(F.col("executions"), F.lit(0))
+    by_query = Window.partitionBy(*K, "query_id")
+    rows = (
+        plans.join(usage, [*K, "plan_id"], "left")
+        .withColumn("query_executions", F.sum(executions).over(by_query))
+        .filter(F.col("is_forced_plan"))
+    )
     failed = F.coalesce(F.col("failed"), F.lit(0))
-    others = F.coalesce(F.col("query_executions"), F.lit(0)) - executions
+    others = F.col("query_executions") - executions
     status = (
         F.when(others > 0, F.lit("NOT HONORED"))
         .when(failed > 0, F.lit("FAILING"))
