@@ -699,11 +699,15 @@ def daily_consumption(qs: QueryStore, start: datetime, end: datetime, offset_min
     intervals = qs.runtime_intervals.filter(
         (F.col("start_time") <= F.lit(end)) & (F.col("end_time") >= F.lit(start))
     ).select(*K, "runtime_stats_interval_id", "end_time")
+    # Wait rows are summed per interval before the interval lookup, which then
+    # joins one row per interval instead of one per plan and wait category.
     waits = (
-        qs.query_waits.join(intervals, [*K, "runtime_stats_interval_id"])
+        qs.query_waits.groupBy(*K, "runtime_stats_interval_id")
+        .agg(F.sum("total_query_wait_time_ms").alias("interval_wait_ms"))
+        .join(intervals, [*K, "runtime_stats_interval_id"])
         .withColumn("day", F.to_date("end_time"))
         .groupBy(*K, "day")
-        .agg(F.sum("total_query_wait_time_ms").alias("total_wait_ms"))
+        .agg(F.sum("interval_wait_ms").alias("total_wait_ms"))
     )
     shift = F.make_interval(mins=F.lit(offset_minutes))
     bucket_start = F.col("day").cast("timestamp")
@@ -731,16 +735,20 @@ def pooled_waits(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
     intervals = _intervals(qs).filter(
         (F.col("interval_start") <= F.lit(end)) & (F.col("interval_end") >= F.lit(start))
     )
-    rows = qs.query_waits.join(intervals, [*K, "runtime_stats_interval_id"]).withColumn(
+    rows = qs.query_waits.withColumn(
         "_n",
         F.when(F.col("avg_query_wait_time_ms") != 0, F.col("total_query_wait_time_ms") / F.col("avg_query_wait_time_ms")),
     )
-    grouped = rows.groupBy(*K, "plan_id", "runtime_stats_interval_id", "wait_category").agg(
-        F.min("interval_start").alias("interval_start"),
-        F.max("interval_end").alias("interval_end"),
-        F.sum("total_query_wait_time_ms").alias("_total"),
-        F.sum("_n").alias("_n"),
-        F.sum(F.pow(F.col("stdev_query_wait_time_ms"), 2) * F.col("_n")).alias("_var_n"),
+    # Pooled per (plan, interval, category) first; the interval lookup then
+    # filters and labels the pooled rows rather than every wait row.
+    grouped = (
+        rows.groupBy(*K, "plan_id", "runtime_stats_interval_id", "wait_category")
+        .agg(
+            F.sum("total_query_wait_time_ms").alias("_total"),
+            F.sum("_n").alias("_n"),
+            F.sum(F.pow(F.col("stdev_query_wait_time_ms"), 2) * F.col("_n")).alias("_var_n"),
+        )
+        .join(intervals, [*K, "runtime_stats_interval_id"])
     )
     has_n = F.col("_n").isNotNull() & (F.col("_n") != 0)
 
