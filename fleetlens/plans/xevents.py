@@ -63,12 +63,14 @@ def blocking_analysis(spark: SparkSession, root: str) -> DataFrame:
 def event_capture(spark: SparkSession, root: str) -> DataFrame:
     """Route the exported event stream into per-route tables and return what was written."""
     work = shared_work_dir(spark, "event_capture")
+    type_map = _type_map(spark, root)
     query = capture.capture(
         stream_table(spark, root, "xevents"),
-        _type_map(spark, root),
+        type_map,
         f"{work}/routes",
         f"{work}/checkpoint",
         available_now=True,
     )
     query.awaitTermination()
+    type_map.unpersist()
     return spark.read.parquet(f"{work}/routes").select("route", *xevents.CAPTURE_COLUMNS)

@@ -51,7 +51,9 @@ def capture(
     """Start routing the event stream into per-route tables under ``path``.
 
     The default processing-time trigger writes each route within 30 seconds;
-    ``available_now`` drains what has been exported and stops.
+    ``available_now`` drains what has been exported and stops.  ``type_map``
+    is cached for the life of the stream; the caller may unpersist it once
+    the query has stopped.
     """
     type_map = type_map.cache()
     writer = stream.writeStream.foreachBatch(
