@@ -208,9 +208,10 @@ def workload_share(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
 def query_store_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the exported query-store tables into one de-duplicated runtime fact table.
 
-    The fact is written partitioned by the UTC day of interval start, with
-    dynamic partition overwrite, so re-running over the same exports
-    replaces each day's rows instead of adding them again.  Returns the
+    The fact is written partitioned by the UTC day of interval start into a
+    folder that must not exist yet (a fresh one in the shared work area by
+    default); refreshing means ingesting into a new folder and pointing
+    readers at it, so no existing file is ever replaced.  Returns the
     written table.
     """
     target = out or f"{shared_work_dir(spark, 'query_store_ingest')}/runtime_fact"
@@ -223,8 +224,7 @@ def write_day_partitioned(fact: DataFrame, target: str) -> None:
     (
         balance_by_day(fact.withColumn("interval_day", F.to_date("interval_start")), "interval_day")
         .sortWithinPartitions("server_id", "database_name", "runtime_stats_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("interval_day")
         .parquet(target)
     )

@@ -76,3 +76,30 @@ def shared_work_dir(spark: SparkSession, job: str) -> str:
             "spark.checkpoint.dir is not set; it must name a folder shared by all executors"
         )
     return f"{base.rstrip('/')}/fleetlens/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def batch_marker(path: str, batch_id: int) -> str:
+    """Commit marker of micro-batch ``batch_id`` in the table at ``path``.
+
+    Markers live under ``_batches``, which Spark's readers skip, like every
+    folder whose name starts with an underscore.
+    """
+    return f"{path.rstrip('/')}/_batches/batch_id={batch_id}"
+
+
+def mark_batch_committed(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Record that micro-batch ``batch_id`` has been written to the table at ``path``.
+
+    A write job commits all of its files at once, so writing the marker after
+    it succeeds lets a replay of the same batch skip the write instead of
+    removing and rewriting files.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(batch_marker(path, batch_id))
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
+

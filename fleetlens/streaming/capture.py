@@ -1,9 +1,9 @@
 """Streaming capture of exported extended events into per-route event tables.
 
-Each micro-batch is routed once (an event can feed several routes) and
-written by ``foreachBatch`` under ``route=/event_date=/batch_id=`` with
-dynamic partition overwrite, so a batch replayed after a failure replaces
-its own files.  Adaptive execution sizes the writers of each day of a
+Each micro-batch is routed once (an event can feed several routes),
+appended by ``foreachBatch`` under ``route=/event_date=/batch_id=`` and
+marked as committed, so a batch replayed after a failure is skipped;
+nothing is ever removed.  Adaptive execution sizes the writers of each day of a
 batch, so a batch adds few files per route and day; files are also bounded
 by ``max_records_per_file``.  Old days are dropped by retention, as with
 the trace history.
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.columns import balance_by_day, spread_by_day
 from fleetlens.operators.xevents import blocked_events, blocking_pairs, route_events
+from fleetlens.sources.readers import batch_marker, mark_batch_committed, path_exists
 
 CAPTURE_PARTITIONS = ("route", "event_date", "batch_id")
 # Tasks that write one day of a blocking micro-batch: the streaming file sink
@@ -25,18 +26,21 @@ SPREAD = 4
 
 
 def write_routes(batch: DataFrame, type_map: DataFrame, path: str, batch_id: int, max_records_per_file: int) -> None:
+    spark = batch.sparkSession
+    if path_exists(spark, batch_marker(path, batch_id)):
+        return
     routed = route_events(batch, type_map).withColumn("event_date", F.to_date("event_time"))
     # Writers sized to each day's rows: a batch read by many tasks would
     # otherwise write one small file per task into every route and day.
     (
         balance_by_day(routed, "event_date")
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*CAPTURE_PARTITIONS)
         .parquet(path)
     )
+    mark_batch_committed(spark, path, batch_id)
 
 
 def capture(

@@ -1,10 +1,10 @@
 """Incremental trace history: a checkpointed stream with a batch backfill.
 
 The history table is a folder of Parquet files partitioned by
-``event_date`` and ``batch_id``.  Each micro-batch is written by
-``foreachBatch`` into its own ``batch_id`` partitions with dynamic
-partition overwrite, so a batch replayed after a failure replaces its own
-files instead of adding rows twice.  Exact de-duplication against the stored
+``event_date`` and ``batch_id``.  Each micro-batch is appended by
+``foreachBatch`` into its own ``batch_id`` partitions and then marked as
+committed, so a batch replayed after a failure is skipped instead of adding
+rows twice; nothing is ever removed.  Exact de-duplication against the stored
 history makes tied and late events safe; events arriving later than the
 stream's lateness allowance are dropped by the stream's state and picked up
 by :func:`backfill`.
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.columns import balance_by_day
 from fleetlens.operators.trace import TRACE_COLUMNS, distinct_events, new_events, with_event_date
+from fleetlens.sources.readers import batch_marker, mark_batch_committed, path_exists
 from fleetlens.sources.schemas import TRACE_EVENTS
 
 HISTORY_PARTITIONS = ("event_date", "batch_id")
@@ -30,39 +31,37 @@ def _history_schema() -> str:
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history (empty when nothing has been written yet)."""
-    return spark.read.schema(_history_schema()).option("ignoreMissingFiles", "true").parquet(path) if _exists(
-        spark, path
-    ) else spark.createDataFrame([], _history_schema())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _history_schema())
+    return spark.read.schema(_history_schema()).option("ignoreMissingFiles", "true").parquet(path)
 
 
 def write_batch(events: DataFrame, path: str, batch_id: int) -> None:
     """Store events that are new to the history as partition ``batch_id``.
 
-    The comparison skips the batch's own partition, so re-running a batch
-    after a partial write reproduces the same rows and overwrites them.
-    Writers are sized to the data per day (:func:`balance_by_day`); adaptive
-    execution also runs inside stream micro-batches written here.
+    A batch whose commit marker exists was written by an earlier attempt and
+    is skipped.  Writers are sized to the data per day
+    (:func:`balance_by_day`); adaptive execution also runs inside stream
+    micro-batches written here.
     """
     spark = events.sparkSession
+    if path_exists(spark, batch_marker(path, batch_id)):
+        return
     fresh = distinct_events(events.select(*TRACE_COLUMNS))
     dates = [r[0] for r in fresh.select(F.to_date("start_time")).distinct().collect()]
-    history = read_history(spark, path).filter(F.col("batch_id") != batch_id)
-    history = history.filter(F.col("event_date").isin(*[d for d in dates if d is not None]) | F.col("event_date").isNull())
+    # The batch's own partition is compared too: after a commit cut short,
+    # a replay adds only the rows still missing.
+    days = [d for d in dates if d is not None]
+    history = read_history(spark, path).filter(F.col("event_date").isin(*days) | F.col("event_date").isNull())
     rows = new_events(fresh, history)
     (
         balance_by_day(with_event_date(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), "event_date")
         .sortWithinPartitions("server_id", "start_time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy(*HISTORY_PARTITIONS)
         .parquet(path)
     )
+    mark_batch_committed(spark, path, batch_id)
 
 
 def load_history(trace: DataFrame, path: str) -> None:
