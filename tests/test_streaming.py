@@ -12,7 +12,7 @@ from fleetlens.operators import trace, xevents
 from fleetlens.plans import xevents as xevent_jobs
 from fleetlens.sources.readers import read_table, stream_table
 from fleetlens.sources.schemas import TRACE_EVENTS
-from fleetlens.streaming import trace_history
+from fleetlens.streaming import capture, trace_history
 from tests.compare import data_dir
 
 UTC = dt.timezone.utc
@@ -70,3 +70,14 @@ def test_blocking_analysis_stream_equals_batch(spark):
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
     assert streamed.filter(F.col("blocked_spid").isNull()).count() == 0
+
+
+def test_capture_batch_replayed_after_commit_adds_nothing(spark):
+    root = data_dir("sf0.001")
+    path = os.path.join(tempfile.mkdtemp(prefix="capture-"), "routes")
+    type_map = xevents.wait_type_map(read_table(spark, root, "wait_stats"))
+    events = read_table(spark, root, "xevents")
+    capture.write_routes(events, type_map, path, 7, 1_000_000)
+    capture.write_routes(events, type_map, path, 7, 1_000_000)  # the same batch replayed
+    written = spark.read.parquet(path)
+    assert written.count() == xevents.route_events(events, type_map).count() > 0
