@@ -44,3 +44,10 @@ def test_fact_read_prunes_day_partitions(spark, fact):
     assert "PartitionFilters: [isnotnull(interval_day" in plan and "interval_day" in plan
     # The fact is already one row per runtime row: no de-duplication window is planned.
     assert "row_number()" not in plan.split("== Initial Plan ==")[0]
+
+
+def test_ingest_refuses_a_folder_that_holds_a_fact(spark, fact):
+    # Refreshing means ingesting into a new folder; existing files are never replaced.
+    with pytest.raises(Exception, match="already exists"):
+        workload.query_store_ingest(spark, data_dir("sf0.01"), out=fact)
+    assert spark.read.parquet(fact).count() > 0
