@@ -4,10 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.llm import jaccard_join, packing, token_files
+from fleetlens.llm import (
+    chat,
+    credentials,
+    decontaminate,
+    jaccard_join,
+    packing,
+    pii,
+    quality,
+    spans,
+    token_files,
+    url_rules,
+    warc,
+)
 from fleetlens.llm.tokens import vocabulary_path
 from fleetlens.sources.readers import shared_work_dir
 
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -29,3 +49,56 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     path = shared_work_dir(spark, "token_files")
     token_files.write_token_files(_table(spark, root, "documents"), path, vocabulary_path())
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by length, repetition and distance from its language's usual text."""
+    return quality.judge(_table(spark, root, "documents"))
+
+
+def _span_report(found: DataFrame, base: str, kinds: list[str], all_kinds: list[str], more: str, by_start: bool) -> DataFrame:
+    """Counts, digest and listing of two arrays of spans, in a fixed order."""
+    return found.selectExpr(
+        "doc_id",
+        f"{spans.ordered(base, kinds, by_start)} AS base",
+        f"{spans.ordered(f'concat({base}, {more})', all_kinds, by_start)} AS every",
+    ).selectExpr(
+        "doc_id",
+        *[f"{spans.count('base', kind)} AS n_{kind}" for kind in kinds],
+        f"sha2({spans.listing('base')}, 256) AS base_sha256",
+        f"{spans.listing('every')} AS spans",
+    )
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Find secrets in every document, with weak candidates that have complementary parts nearby."""
+    found = credentials.scan(_table(spark, root, "documents"))
+    return _span_report(found, "base", [k for k, *_ in credentials.BASE], credentials.KINDS, "linked", by_start=True)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Find personal data in every document, in full format or as judged by boosted trees."""
+    found = pii.find_personal_data(_table(spark, root, "documents"))
+    return _span_report(found, "base", [k for k, *_ in pii.BASE], pii.KINDS, "judged", by_start=False)
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives, equal payloads once, and read every record back."""
+    folder = shared_work_dir(spark, "archives")
+    archives = warc.write_archives(_table(spark, root, "pages"), folder)
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Find the benchmark items that each document repeats, with their similarity."""
+    return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page's URL by listed rules, or else by rules mined from their verdicts."""
+    return url_rules.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def conversation_windows(conversations: DataFrame) -> DataFrame:
+    """Format conversations into windows of 2048 tokens, and describe each one as read back from them."""
+    return chat.read_back(chat.format_conversations(conversations, vocabulary_path()))
