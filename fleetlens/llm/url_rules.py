@@ -45,17 +45,18 @@ def _tokens() -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.95, max_tokens: int = 3
+    labelled: DataFrame, min_support: float = 0.001, min_rows: int = 30, min_confidence: float = 0.95, max_tokens: int = 3
 ) -> DataFrame:
     """Token combinations that mean "block": (rule, tokens, confidence, support).
 
-    ``labelled`` has ``tokens`` and a boolean ``blocked``.  ``min_support`` is a share of its rows, which
-    bounds the number of rules whatever the input's size.  Rules that contain a shorter one are pruned.
+    ``labelled`` has ``tokens`` and a boolean ``blocked``.  A rule needs a share of
+    ``min_support`` of its rows, which bounds the number of rules at any size, and ``min_rows`` of them.  Rules that contain a shorter one are pruned.
     """
     baskets = labelled.select(
         F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens")).alias("items")
     )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    support = min(1.0, max(min_support, min_rows / max(1, baskets.count())))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where(F.col("consequent")[0] == BLOCKED).where(F.size("antecedent") <= max_tokens)
     found = found.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support").withColumn(
         "rule", F.array_join("tokens", " ")
