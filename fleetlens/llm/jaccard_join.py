@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
@@ -226,19 +226,18 @@ def near_duplicate_groups(
 
     classes = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("head"))
     heads = classes.select(F.col("head").alias("doc_id"))
-    n = F.col("n_shingles")
-    filed = signatures.join(heads, "doc_id", "left_semi").select("doc_id", n, F.posexplode("keys").alias("rank", "key"))
+    filed = signatures.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
     shared = filed.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("cell")).where("holders > 1")
-    least = F.ceil(n * percent / 100)
+    counts = filed.join(shared.select("key", "cell"), "key").groupBy("doc_id", "cell").agg(F.count("*").alias("n"))
+    # Linked documents have at least ``needed`` of these keys in common.  Each may leave its smallest
+    # cells while they hold less than half of that; some common key is then left in a cell of both.
+    needed = 1 + F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 10)
+    own = Window.partitionBy("doc_id")
     (
-        filed.join(shared.select("key", "cell"), "key")
-        .groupBy("doc_id", "n_shingles")
-        .agg(
-            F.count("*").alias("found"),
-            F.collect_set(F.when(F.col("rank") <= n - least, F.col("cell"))).alias("cells"),
-        )
-        .where(F.col("found") >= 1 + F.floor(least / 10))
-        .select("doc_id", "n_shingles", F.explode("cells").alias("cell"))
+        counts.select("*", F.sum("n").over(own).alias("found"), F.sum("n").over(own.orderBy("n", "cell")).alias("upto"))
+        .join(signatures.select("doc_id", "n_shingles"), "doc_id")
+        .where((F.col("found") >= needed) & (2 * F.col("upto") >= needed))
+        .select("doc_id", "n_shingles", "cell")
         .write.parquet(f"{work}/cells")
     )
     members = spark.read.parquet(f"{work}/cells")
