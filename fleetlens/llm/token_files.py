@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import simple8b
 from fleetlens.llm.tokens import encoder
 
-ROWS_A_BATCH = 2000
+ROWS_A_BATCH = 500
 
 
 def _coded(vocabulary: str, end_id: int):
@@ -29,7 +29,7 @@ def _coded(vocabulary: str, end_id: int):
             for at in range(0, len(whole), ROWS_A_BATCH):
                 batch = whole.slice(at, ROWS_A_BATCH)
                 texts = [np.append(ids, np.uint32(end_id)) for ids in encode(batch.column(1))]
-                coded = [simple8b.encode(ids) for ids in texts]
+                coded = simple8b.encode(texts)
                 sizes = np.array([len(ids) for ids in texts], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -66,10 +66,10 @@ def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, len(whole), ROWS_A_BATCH):
             batch = whole.slice(at, ROWS_A_BATCH)
-            ids = []
-            for n, *coded in zip(*(batch.column(c).to_pylist() for c in ("n_tokens", "words", "blocks", "escapes"))):
-                parts = (np.frombuffer(raw, dtype=kind) for raw, kind in zip(coded, ("<u8", "<u4", "<u8")))
-                ids.append(simple8b.decode(simple8b.Coded(*parts), n).astype("<u4").tobytes())
+            raw = zip(*(batch.column(c).to_pylist() for c in ("words", "blocks", "escapes")))
+            coded = [simple8b.Coded(*(np.frombuffer(r, dtype=k) for r, k in zip(row, ("<u8", "<u4", "<u8")))) for row in raw]
+            lists = simple8b.decode(coded, batch.column("n_tokens").to_pylist())
+            ids = [values.astype("<u4").tobytes() for values in lists]
             crcs = pa.array([zlib.crc32(raw) for raw in ids], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "part", "before", "n_tokens")), pa.array(ids, pa.binary()), crcs],

@@ -43,9 +43,9 @@ def test_encoder_equals_tokenizer(reference):
 @pytest.mark.parametrize("top", [1, 2, 60_000, 1 << 32, 1 << 64])
 def test_simple8b_round_trip(top):
     rng = np.random.default_rng(1)
-    for n in (0, 1, 59, 512, 513, 5000):
-        values = (rng.random(n) ** 8 * (top - 1)).astype(np.uint64)
-        assert np.array_equal(simple8b.decode(simple8b.encode(values), n), values)
+    lists = [(rng.random(n) ** 8 * (top - 1)).astype(np.uint64) for n in (0, 1, 59, 0, 512, 513, 5000, 0)]
+    found = simple8b.decode(simple8b.encode(lists), [len(values) for values in lists])
+    assert all(np.array_equal(a, b) for a, b in zip(found, lists, strict=True))
 
 
 def test_token_files_round_trip(spark, tmp_path, reference):
