@@ -56,8 +56,8 @@ def round_half_away(numerator: Column, denominator: Column, places: int = 2) ->
     num = numerator.cast("decimal(38,0)")
     den = denominator.cast("decimal(38,0)")
     sign = F.when(num < 0, F.lit(-1)).otherwise(F.lit(1))
-    q = (F.abs(num) * (2 * scale) + den) / (F.lit(2) * den)
-    rounded = F.floor(q).cast("decimal(38,0)") * sign
+    halves = F.abs(num) * (2 * scale) + den
+    rounded = F.call_function("div", halves, F.lit(2) * den).cast("decimal(38,0)") * sign
     return F.when(den != 0, (rounded / F.lit(scale)).cast(f"decimal(38,{places})"))
 
 
@@ -114,6 +114,18 @@ def action(name: str) -> Column:
     return F.col("actions").getItem(name)
 
 
+def is_document(c: str, root: str) -> Column:
+    """Whether a text is one XML document with the root element ``root``, judged by its outer parts.
+
+    A declaration and comments may surround the element; other text, a second element or a missing end
+    make it invalid.  What is inside the element is left to the parser.
+    """
+    comments = r"(?:\s*<!--.*?-->)*\s*"
+    element = rf"<{root}(?:\s[^<>]*)?(?:/>|>.*</{root}\s*>)"
+    whole = F.col(c).rlike(rf"(?s)^\s*(?:<\?xml.*?\?>)?{comments}{element}{comments}$")
+    return whole & ~F.col(c).rlike(rf"(?s)</{root}\s*>.*</{root}\s*>")
+
+
 def spread_by_day(df: DataFrame, day: str, spread: int = 16) -> DataFrame:
     """Repartition rows for a day-partitioned write, spreading each day over ``spread`` tasks.
 

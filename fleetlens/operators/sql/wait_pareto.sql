@@ -91,14 +91,14 @@ w AS (
     'XE_TIMER_EVENT')
     AND waiting_tasks_count > 0)
 SELECT server_id, wait_type,
-       CAST(CAST(wait_time_ms AS DECIMAL(38,3)) / 1000 AS DECIMAL(16,2)) AS wait_s,
-       CAST(CAST(wait_time_ms - signal_wait_time_ms AS DECIMAL(38,3)) / 1000 AS DECIMAL(16,2)) AS resource_s,
-       CAST(CAST(signal_wait_time_ms AS DECIMAL(38,3)) / 1000 AS DECIMAL(16,2)) AS signal_s,
+       CAST(((2 * 100 * CAST(wait_time_ms AS HUGEINT) + 1000) // (2 * 1000)) / 100.0 AS DECIMAL(16,2)) AS wait_s,
+       CAST(((2 * 100 * CAST((wait_time_ms - signal_wait_time_ms) AS HUGEINT) + 1000) // (2 * 1000)) / 100.0 AS DECIMAL(16,2)) AS resource_s,
+       CAST(((2 * 100 * CAST(signal_wait_time_ms AS HUGEINT) + 1000) // (2 * 1000)) / 100.0 AS DECIMAL(16,2)) AS signal_s,
        waiting_tasks_count AS wait_count,
-       CAST(CAST(wait_time_ms AS DECIMAL(38,0)) * 100 / total AS DECIMAL(5,2)) AS percentage,
-       CAST(CAST(wait_time_ms AS DECIMAL(38,3)) / 1000 / waiting_tasks_count AS DECIMAL(16,4)) AS avg_wait_s,
-       CAST(CAST(wait_time_ms - signal_wait_time_ms AS DECIMAL(38,3)) / 1000 / waiting_tasks_count AS DECIMAL(16,4)) AS avg_resource_s,
-       CAST(CAST(signal_wait_time_ms AS DECIMAL(38,3)) / 1000 / waiting_tasks_count AS DECIMAL(16,4)) AS avg_signal_s,
+       CAST(((2 * 100 * CAST(wait_time_ms * 100 AS HUGEINT) + total) // (2 * total)) / 100.0 AS DECIMAL(5,2)) AS percentage,
+       CAST(((2 * 10000 * CAST(wait_time_ms AS HUGEINT) + (1000 * waiting_tasks_count)) // (2 * (1000 * waiting_tasks_count))) / 10000.0 AS DECIMAL(16,4)) AS avg_wait_s,
+       CAST(((2 * 10000 * CAST((wait_time_ms - signal_wait_time_ms) AS HUGEINT) + (1000 * waiting_tasks_count)) // (2 * (1000 * waiting_tasks_count))) / 10000.0 AS DECIMAL(16,4)) AS avg_resource_s,
+       CAST(((2 * 10000 * CAST(signal_wait_time_ms AS HUGEINT) + (1000 * waiting_tasks_count)) // (2 * (1000 * waiting_tasks_count))) / 10000.0 AS DECIMAL(16,4)) AS avg_signal_s,
        CAST(rn AS INTEGER) AS rank
 FROM w
 WHERE prior * 100 < total * 95

@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import round_half_away
+
 # Wait types that are almost never a problem (idle, sleep, queue, broker,
 # trace-flush, event-timer, mirroring, availability-group housekeeping and
 # similar background waits).  They are excluded before ranking; 78 names,
@@ -127,26 +129,17 @@ def wait_pareto(
         ).alias("_prior"),
     ).filter(F.col("_prior").cast("decimal(38,0)") * 100 < F.col("_total").cast("decimal(38,0)") * threshold)
 
-    def seconds(ms: str):
-        return F.col(ms).cast("decimal(38,3)") / 1000
-
-    wait_s = seconds("wait_time_ms")
-    resource_s = (F.col("wait_time_ms") - F.col("signal_wait_time_ms")).cast("decimal(38,3)") / 1000
-    signal_s = seconds("signal_wait_time_ms")
-    count = F.col("waiting_tasks_count").cast("decimal(38,0)")
+    wait, signal, count = F.col("wait_time_ms"), F.col("signal_wait_time_ms"), F.col("waiting_tasks_count")
+    parts = {"wait_s": wait, "resource_s": wait - signal, "signal_s": signal}
+    totals = [round_half_away(ms, F.lit(1000)).cast("decimal(16,2)").alias(name) for name, ms in parts.items()]
+    means = [round_half_away(ms, count * 1000, 4).cast("decimal(16,4)").alias(f"avg_{name}") for name, ms in parts.items()]
     return ranked.select(
         "server_id",
         "wait_type",
-        wait_s.cast("decimal(16,2)").alias("wait_s"),
-        resource_s.cast("decimal(16,2)").alias("resource_s"),
-        signal_s.cast("decimal(16,2)").alias("signal_s"),
-        F.col("waiting_tasks_count").alias("wait_count"),
-        (F.col("wait_time_ms").cast("decimal(38,0)") * 100 / F.col("_total").cast("decimal(38,0)"))
-        .cast("decimal(5,2)")
-        .alias("percentage"),
-        (wait_s / count).cast("decimal(16,4)").alias("avg_wait_s"),
-        (resource_s / count).cast("decimal(16,4)").alias("avg_resource_s"),
-        (signal_s / count).cast("decimal(16,4)").alias("avg_signal_s"),
+        *totals,
+        count.alias("wait_count"),
+        round_half_away(wait * 100, F.col("_total")).cast("decimal(5,2)").alias("percentage"),
+        *means,
         F.col("rank").cast("int").alias("rank"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import action
+from fleetlens.functions.columns import action, is_document
 
 CONTEXT_ACTIONS = ("session_id", "client_app_name", "client_hostname", "username")
 EVENT_COLUMNS = ("server_id", "event_name", "event_time", "database_name", "duration")
@@ -191,7 +191,8 @@ def blocking_pairs(reports: DataFrame) -> DataFrame:
     payloads yield no rows.
     """
     keys = ("server_id", "database_name", "event_time")
-    parsed = reports.filter(_name("blocked_process_report")).select(
+    whole = is_document("payload", "blocked-process-report")
+    parsed = reports.filter(_name("blocked_process_report") & whole).select(
         *keys, F.from_xml("payload", BLOCKED_REPORT_SCHEMA, XML_OPTIONS).alias("r")
     )
     blocked = parsed.select(

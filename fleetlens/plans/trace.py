@@ -107,15 +107,16 @@ def trace_history_load(spark: SparkSession, root: str, history: str | None = Non
 def trace_history_increment(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """Stream newly exported trace events into the history, then backfill late ones.
 
-    Runs the stream with an available-now trigger from its checkpoint, then a
+    Runs the stream with an available-now trigger from its checkpoint, which
+    lies in the history's folder, so a later call goes on from there.  Then a
     batch pass adds events the stream dropped as too late.  Returns the
     resulting history.
     """
     work = shared_work_dir(spark, "trace_history_increment")
     path = history or f"{work}/history"
-    query = trace_history.ingest_history(stream_table(spark, root, "trace_events"), path, f"{work}/checkpoint")
-    query.awaitTermination()
-    trace_history.backfill(_trace(spark, root), path, batch_id=(query.lastProgress or {}).get("batchId", 0) + 1)
+    events = stream_table(spark, root, "trace_events")
+    trace_history.ingest_history(events, path, trace_history.checkpoint_path(path)).awaitTermination()
+    trace_history.backfill(_trace(spark, root), path)
     return trace_history.history_events(spark, path)
 
 

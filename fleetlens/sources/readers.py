@@ -2,8 +2,9 @@
 
 A table lives at ``<root>/<name>.parquet``: either one file or a folder of
 part files, as written by Spark.  Every read uses the declared schema from
-:mod:`fleetlens.sources.schemas`.  Unreadable export files are skipped, so a
-single broken server or database export does not stop a fleet-wide report.
+:mod:`fleetlens.sources.schemas`.  An unreadable export file, or one whose
+columns have other types, stops the read with an error that names the file: no
+report is made from part of its data.
 """
 
 from __future__ import annotations
@@ -22,12 +23,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch scan of one exported table with its declared schema."""
-    return (
-        spark.read.schema(TABLES[name])
-        .option("ignoreCorruptFiles", "true")
-        .option("ignoreMissingFiles", "true")
-        .parquet(table_path(root, name))
-    )
+    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -47,7 +43,7 @@ def stream_table(
     stream watches ``root`` and filters on the file name.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(TABLES[name]).option("ignoreCorruptFiles", "true")
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_directory(spark, path):

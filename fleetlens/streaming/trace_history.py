@@ -12,6 +12,8 @@ by :func:`backfill`.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +35,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history (empty when nothing has been written yet)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], _history_schema())
-    return spark.read.schema(_history_schema()).option("ignoreMissingFiles", "true").parquet(path)
+    return spark.read.schema(_history_schema()).parquet(path)
 
 
 def write_batch(events: DataFrame, path: str, batch_id: int) -> None:
@@ -46,9 +48,11 @@ def write_batch(events: DataFrame, path: str, batch_id: int) -> None:
     """
     spark = events.sparkSession
     if path_exists(spark, batch_marker(path, batch_id)):
+        # The stream's state only commits with a batch whose rows have been read.
+        events.write.format("noop").mode("overwrite").save()
         return
+    dates = [r[0] for r in events.select(F.to_date("start_time")).distinct().collect()]
     fresh = distinct_events(events.select(*TRACE_COLUMNS))
-    dates = [r[0] for r in fresh.select(F.to_date("start_time")).distinct().collect()]
     # The batch's own partition is compared too: after a commit cut short,
     # a replay adds only the rows still missing.
     days = [d for d in dates if d is not None]
@@ -92,9 +96,17 @@ def ingest_history(
     return writer.start()
 
 
-def backfill(trace: DataFrame, path: str, batch_id: int) -> None:
-    """Batch pass adding every exported event the history still lacks (late arrivals)."""
-    write_batch(trace, path, batch_id)
+def backfill(trace: DataFrame, path: str) -> None:
+    """Batch pass adding every exported event the history still lacks (late arrivals).
+
+    Backfills have negative batch ids, taken from the clock, which the stream never uses.
+    """
+    write_batch(trace, path, -time.time_ns() // 1000)
+
+
+def checkpoint_path(path: str) -> str:
+    """Where the stream that feeds the history at ``path`` keeps its progress; readers skip the folder."""
+    return f"{path.rstrip('/')}/_checkpoint"
 
 
 def history_events(spark: SparkSession, path: str) -> DataFrame:

@@ -25,25 +25,18 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
-        return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, decimal.Decimal):
-        return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
-    if isinstance(v, int) and not isinstance(v, bool):
-        return float(v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in row)
+    number = lambda x: isinstance(x, (int, float, decimal.Decimal)) and not isinstance(x, bool)
+    return tuple((x is None, f"{float(x):.2f}" if number(x) else str(x)) for x in row)
 
 
 def _places(x: float) -> int | None:
@@ -54,21 +47,21 @@ def _places(x: float) -> int | None:
     return None
 
 
-def _close(a, b) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
-        if math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6):
-            return True
-        # Sums of doubles depend on the order of addition, which differs between
-        # engines; a total that lands on a half-way point can then round either
-        # way.  Rounded values may differ by one unit in their last place.
-        pa, pb = _places(a), _places(b)
-        if pa is not None and pb is not None:
-            unit = 10.0 ** -max(pa, pb)
-            return abs(a - b) <= unit * (1 + 1e-9)
-        return False
-    return a == b
+def _close(a, b, summed: bool) -> bool:
+    """Equality; only where a side is a binary floating-point number may the last digits differ.
+
+    Sums of doubles depend on the order of addition, which differs between engines; one that lands on a
+    half-way point can then round either way, so rounded fractions may differ by one unit in their last
+    place, and whole ones if their column is known to hold summed doubles.  Whole numbers, decimals, texts
+    and times must be equal.
+    """
+    if a is None or b is None or not (isinstance(a, float) or isinstance(b, float)):
+        return a == b
+    a, b = float(a), float(b)
+    if math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6):
+        return True
+    pa, pb = _places(a), _places(b)
+    return bool(pa is not None and pb is not None and (max(pa, pb) or summed) and abs(a - b) <= 10.0 ** -max(pa, pb) * (1 + 1e-9))
 
 
 def spark_rows(df, columns):
@@ -82,10 +75,10 @@ def duck_rows(con, sql, columns):
     return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
 
 
-def assert_same_rows(actual, expected, columns):
+def assert_same_rows(actual, expected, columns, summed=()):
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
     a = sorted(actual, key=_key)
     e = sorted(expected, key=_key)
     for ra, re_ in zip(a, e):
         for c, x, y in zip(columns, ra, re_):
-            assert _close(x, y), f"column {c}: {x!r} != {y!r}\n spark={ra}\n duck={re_}"
+            assert _close(x, y, c in summed), f"column {c}: {x!r} != {y!r}\n spark={ra}\n duck={re_}"

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fleetlens.operators import trace, xevents
+from fleetlens.plans import trace as trace_jobs
 from fleetlens.plans import xevents as xevent_jobs
 from fleetlens.sources.readers import read_table, stream_table
 from fleetlens.sources.schemas import TRACE_EVENTS
@@ -47,13 +48,30 @@ def test_streamed_history_equals_distinct_events_and_restart_adds_nothing(spark)
     for _ in range(2):  # second run restarts from the checkpoint with nothing new
         q = trace_history.ingest_history(stream_table(spark, root, "trace_events"), path, ckpt)
         q.awaitTermination()
-    trace_history.backfill(read_table(spark, root, "trace_events"), path, batch_id=10_000)
+    trace_history.backfill(read_table(spark, root, "trace_events"), path)
     got = trace_history.history_events(spark, path).drop("event_date")
     expected = trace.distinct_events(read_table(spark, root, "trace_events"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_repeated_increments_add_new_files_and_survive_a_lost_commit(spark):
+    """Three runs with new files; before the last, the stream's record of a finished batch is lost."""
+    work = tempfile.mkdtemp(prefix="hist-runs-")
+    root, history = f"{work}/export", f"{work}/history"
+    at = lambda hour: dt.datetime(2026, 11, 10, hour, tzinfo=UTC)
+    for run in range(3):
+        rows = [("s", at(10 + run), f"new {run}"), ("s", at(10), "seen by every run"), ("s", at(1), f"late {run}")]
+        trace_rows(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/trace_events.parquet")
+        if run == 2:
+            for name in os.listdir(f"{history}/_checkpoint/commits"):
+                if name.strip(".").split(".")[0] == "1":
+                    os.remove(f"{history}/_checkpoint/commits/{name}")
+        stored = trace_jobs.trace_history_increment(spark, root, history=history)
+        texts = sorted(r.text_data for r in stored.collect())
+        assert texts == sorted([*(f"new {i}" for i in range(run + 1)), *(f"late {i}" for i in range(run + 1)), "seen by every run"])
+
+
 def test_event_capture_stream_equals_batch_routing(spark):
     root = data_dir("sf0.001")
     streamed = xevent_jobs.event_capture(spark, root).drop("actions")
