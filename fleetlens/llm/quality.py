@@ -97,8 +97,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def _distance(own: str, usual: str) -> str:
     """SQL for the Jensen-Shannon distance (0 to 1) of two histograms held as arrays of counts."""
-    share = f"zip_with({own}, {usual}, (x, y) -> struct(x / {own}_total AS p, y / {usual}_total AS q))"
-    part = "coalesce({0} * log2(2 * {0} / (s.p + s.q)), 0)"
+    share = f"zip_with({own}, {usual}, (x, y) -> struct(try_divide(x, {own}_total) AS p, try_divide(y, {usual}_total) AS q))"
+    part = "coalesce({0} * log2(try_divide(2 * {0}, s.p + s.q)), 0)"
     return f"sqrt(greatest(0, aggregate({share}, 0D, (a, s) -> a + {part.format('s.p')} + {part.format('s.q')}) / 2))"
 
 
