@@ -45,11 +45,20 @@ class QueryStore:
     runtime_deduplicated: bool = False
 
 
-def runtime_rows(qs: QueryStore) -> DataFrame:
-    """The newest export of every runtime row; exact repeats count once."""
+def runtime_rows(qs: QueryStore, since: datetime | None = None) -> DataFrame:
+    """The newest export of every runtime row; exact repeats count once.
+
+    A report on executions or intervals from ``since`` on can pass it here: an
+    export holds nothing later than itself, so exports before ``since`` are
+    left out at the scan and not shuffled.  The rows that the report keeps
+    are the same; it still has to apply its own time filter.
+    """
     if qs.runtime_deduplicated:
         return qs.runtime_stats
-    return newest_per_key(qs.runtime_stats, [*K, "runtime_stats_id"])
+    exports = qs.runtime_stats
+    if since is not None:
+        exports = exports.filter((F.col("snapshot_ts") >= F.lit(since)) | F.col("snapshot_ts").isNull())
+    return newest_per_key(exports, [*K, "runtime_stats_id"])
 
 
 def _plans(qs: QueryStore) -> DataFrame:
@@ -129,7 +138,7 @@ def _plan_sums(rows: DataFrame, measures: list[str]) -> DataFrame:
 
 
 def _recent(qs: QueryStore, as_of: datetime, lookback: timedelta) -> DataFrame:
-    return runtime_rows(qs).filter(F.col("last_execution_time") > F.lit(as_of - lookback))
+    return runtime_rows(qs, as_of - lookback).filter(F.col("last_execution_time") > F.lit(as_of - lookback))
 
 
 def _plan_keys(qs: QueryStore) -> DataFrame:
@@ -193,7 +202,7 @@ def top_physical_reads(qs: QueryStore, as_of: datetime, lookback: timedelta = ti
     """Per database, the runtime rows of recent intervals with the most physical reads."""
     intervals = _intervals(qs).filter(F.col("interval_start") >= F.lit(as_of - lookback))
     rows = (
-        runtime_rows(qs)
+        runtime_rows(qs, as_of - lookback)
         .join(intervals, [*K, "runtime_stats_interval_id"])
         .join(_plan_keys(qs), [*K, "plan_id"])
     )
@@ -374,7 +383,7 @@ def plan_regressions(
     """
     intervals = _intervals(qs).filter(F.col("interval_start") > F.lit(as_of - lookback))
     rows = (
-        runtime_rows(qs)
+        runtime_rows(qs, as_of - lookback)
         .join(intervals, [*K, "runtime_stats_interval_id"])
         .join(_plans(qs), [*K, "plan_id"])
         .select(*K, "query_id", "runtime_stats_id", "plan_id", "interval_start", "avg_duration")
@@ -447,7 +456,7 @@ def fingerprint_stats(
     """
     intervals = _intervals(qs).filter(F.col("interval_start") >= F.lit(as_of - timedelta(days=days)))
     queries = _queries(qs).filter(~F.col("is_internal_query")).select(*K, "query_id", "query_hash")
-    rows = runtime_rows(qs).join(intervals, [*K, "runtime_stats_interval_id"])
+    rows = runtime_rows(qs, as_of - timedelta(days=days)).join(intervals, [*K, "runtime_stats_interval_id"])
     totals = {
         "_duration": "avg_duration",
         "_cpu": "avg_cpu_time",
@@ -482,12 +491,20 @@ def fingerprint_stats(
         .filter(F.col("execution_count") >= min_executions)
     )
     n = F.col("execution_count")
+    # Lengths are ranked first, so that only the shortest texts of a hash are joined and compared.
+    lengths = qs.query_texts.select(*K, "query_text_id", F.length("query_sql_text").alias("_length"))
+    by_length = Window.partitionBy(*K, "query_hash").orderBy("_length")
     samples = (
         scope_to(qs.store_queries, databases)
         .select(*K, "query_hash", "query_text_id")
+        .join(lengths, [*K, "query_text_id"])
+        .withColumn("_rank", F.rank().over(by_length))
+        .filter(F.col("_rank") == 1)
+        .select(*K, "query_hash", "query_text_id")
+        .distinct()
         .join(_texts(qs), [*K, "query_text_id"])
         .groupBy(*K, "query_hash")
-        .agg(_shortest(F.col("query_sql_text")).alias("_text"))
+        .agg(F.min("query_sql_text").alias("_text"))
     )
     return stats.join(samples, [*K, "query_hash"], "left").select(
         *K,
@@ -679,7 +696,7 @@ def _resource_totals(pre_summed: bool = False) -> list[Column]:
 
 
 def _overlapping(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
-    return runtime_rows(qs).filter(
+    return runtime_rows(qs, start).filter(
         (F.col("first_execution_time") <= F.lit(end)) & (F.col("last_execution_time") >= F.lit(start))
     )
 
@@ -827,7 +844,7 @@ def workload_share(
     """
     intervals = _intervals(qs).filter(F.col("interval_start") > F.lit(as_of - timedelta(days=days)))
     per_plan = _plan_sums(
-        runtime_rows(qs).join(intervals, [*K, "runtime_stats_interval_id"]),
+        runtime_rows(qs, as_of - timedelta(days=days)).join(intervals, [*K, "runtime_stats_interval_id"]),
         ["avg_duration", "avg_cpu_time", "avg_logical_io_reads"],
     )
     rows = (

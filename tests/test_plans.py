@@ -60,3 +60,14 @@ def test_runtime_rows_are_summed_per_plan_before_lookups(spark, name):
     plan = final_plan(REPORTS[name](spark, data_dir("sf0.001")))
     per_plan = r"HashAggregate\(keys=\[server_id#\d+, database_name#\d+, plan_id#\d+L\], functions=\[partial_sum"
     assert re.search(per_plan, plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["recent_queries", "forced_plans", "top_physical_reads", "plan_regressions", "fingerprint_stats", "workload_share"]
+    + ["daily_consumption", "top_consumers"],
+)
+def test_exports_before_the_window_are_left_out_at_the_scan(spark, name):
+    plan = REPORTS[name](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan parquet [runtime_stats_id" in line)
+    assert "GreaterThanOrEqual(snapshot_ts" in scan.split("PushedFilters")[1]
