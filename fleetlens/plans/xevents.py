@@ -73,4 +73,4 @@ def event_capture(spark: SparkSession, root: str) -> DataFrame:
     )
     query.awaitTermination()
     type_map.unpersist()
-    return spark.read.parquet(f"{work}/routes").select("route", *xevents.CAPTURE_COLUMNS)
+    return capture.captured_events(spark, f"{work}/routes").select("route", *xevents.CAPTURE_COLUMNS)

@@ -34,18 +34,17 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(
-    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1000
 ) -> DataFrame:
     """Streaming scan of one exported table.
 
     New export files dropped into the table's folder are picked up by later
-    micro-batches.  When the table is a single file beside other tables, the
+    micro-batches, ``max_files_per_trigger`` at a time, so that a backlog is
+    worked off in batches of bounded size.  When the table is a single file beside other tables, the
     stream watches ``root`` and filters on the file name.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -80,8 +79,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def batch_marker(path: str, batch_id: int) -> str:
-    """Commit marker of micro-batch ``batch_id`` in the table at ``path``.
+def any_path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob ``pattern`` on its file system."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hadoop_path)
+    return found is not None and len(found) > 0
+
+
+def batch_marker(path: str, batch_id: int | str) -> str:
+    """Commit marker of micro-batch ``batch_id``, or of one attempt at it, in the table at ``path``.
 
     Markers live under ``_batches``, which Spark's readers skip, like every
     folder whose name starts with an underscore.
@@ -89,13 +95,20 @@ def batch_marker(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/_batches/batch_id={batch_id}"
 
 
-def mark_batch_committed(spark: SparkSession, path: str, batch_id: int) -> None:
+def mark_batch_committed(spark: SparkSession, path: str, batch_id: int | str) -> None:
     """Record that micro-batch ``batch_id`` has been written to the table at ``path``.
 
     A write job commits all of its files at once, so writing the marker after
     it succeeds lets a replay of the same batch skip the write instead of
-    removing and rewriting files.
+    removing and rewriting files.  The marker gets its name only when it is
+    complete, and has a line of text, as Spark's readers skip empty files.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(batch_marker(path, batch_id))
-    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    marker = new_path(batch_marker(path, batch_id))
+    unnamed = new_path(marker.getParent(), f".{uuid.uuid4().hex}")
+    store = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = store.create(unnamed)
+    out.writeBytes("committed\n")
+    out.close()
+    store.rename(unnamed, marker)
 

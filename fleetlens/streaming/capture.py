@@ -1,9 +1,10 @@
 """Streaming capture of exported extended events into per-route event tables.
 
-Each micro-batch is routed once (an event can feed several routes),
-appended by ``foreachBatch`` under ``route=/event_date=/batch_id=`` and
-marked as committed, so a batch replayed after a failure is skipped;
-nothing is ever removed.  Adaptive execution sizes the writers of each day of a
+Each micro-batch is routed once (an event can feed several routes) and
+appended by ``foreachBatch`` under ``route=/event_date=/attempt=``.  Every
+attempt at a batch writes folders of its own, and a marker then names the one
+that counts: :func:`captured_events` reads only those, so a batch cut short at
+any point and replayed is there once.  Nothing is ever removed.  Adaptive execution sizes the writers of each day of a
 batch, so a batch adds few files per route and day; files are also bounded
 by ``max_records_per_file``.  Old days are dropped by retention, as with
 the trace history.
@@ -11,15 +12,17 @@ the trace history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.columns import balance_by_day, spread_by_day
 from fleetlens.operators.xevents import blocked_events, blocking_pairs, route_events
-from fleetlens.sources.readers import batch_marker, mark_batch_committed, path_exists
+from fleetlens.sources.readers import any_path_matches, batch_marker, mark_batch_committed
 
-CAPTURE_PARTITIONS = ("route", "event_date", "batch_id")
+CAPTURE_PARTITIONS = ("route", "event_date", "attempt")
 # Tasks that write one day of a blocking micro-batch: the streaming file sink
 # runs without adaptive execution, so the spread is fixed.
 SPREAD = 4
@@ -27,20 +30,28 @@ SPREAD = 4
 
 def write_routes(batch: DataFrame, type_map: DataFrame, path: str, batch_id: int, max_records_per_file: int) -> None:
     spark = batch.sparkSession
-    if path_exists(spark, batch_marker(path, batch_id)):
+    if any_path_matches(spark, batch_marker(path, f"{batch_id}-*")):
         return
+    attempt = f"{batch_id}-{uuid.uuid4().hex}"
     routed = route_events(batch, type_map).withColumn("event_date", F.to_date("event_time"))
     # Writers sized to each day's rows: a batch read by many tasks would
     # otherwise write one small file per task into every route and day.
     (
         balance_by_day(routed, "event_date")
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .withColumn("attempt", F.lit(attempt))
         .write.mode("append")
         .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy(*CAPTURE_PARTITIONS)
         .parquet(path)
     )
-    mark_batch_committed(spark, path, batch_id)
+    mark_batch_committed(spark, path, attempt)
+
+
+def captured_events(spark: SparkSession, path: str) -> DataFrame:
+    """The routed events at ``path``, each batch once; attempts without a marker are left out."""
+    markers = spark.read.format("binaryFile").load(batch_marker(path, "*")).select("path")
+    finished = markers.select(F.regexp_extract("path", "batch_id=([^/]+)$", 1).alias("attempt"))
+    return spark.read.parquet(path).join(finished, "attempt", "left_semi")
 
 
 def capture(

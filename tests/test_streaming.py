@@ -90,12 +90,16 @@ def test_blocking_analysis_stream_equals_batch(spark):
     assert streamed.filter(F.col("blocked_spid").isNull()).count() == 0
 
 
-def test_capture_batch_replayed_after_commit_adds_nothing(spark):
+def test_capture_batch_replayed_at_any_point_is_there_once(spark, monkeypatch):
     root = data_dir("sf0.001")
     path = os.path.join(tempfile.mkdtemp(prefix="capture-"), "routes")
     type_map = xevents.wait_type_map(read_table(spark, root, "wait_stats"))
     events = read_table(spark, root, "xevents")
-    capture.write_routes(events, type_map, path, 7, 1_000_000)
-    capture.write_routes(events, type_map, path, 7, 1_000_000)  # the same batch replayed
-    written = spark.read.parquet(path)
-    assert written.count() == xevents.route_events(events, type_map).count() > 0
+    with monkeypatch.context() as stopped:  # a stop between the write and its marker
+        stopped.setattr(capture, "mark_batch_committed", lambda *_: None)
+        capture.write_routes(events, type_map, path, 7, 1_000_000)
+    for batch_id in (7, 7, 71):  # the replay, one more after the marker, and another batch without events
+        capture.write_routes(events if batch_id == 7 else events.limit(0), type_map, path, batch_id, 1_000_000)
+    routed = xevents.route_events(events, type_map)
+    assert spark.read.parquet(path).count() == 2 * routed.count()
+    assert capture.captured_events(spark, path).count() == routed.count() > 0
