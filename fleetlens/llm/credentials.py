@@ -76,11 +76,13 @@ def _near(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
 
 
 def redact(docs: DataFrame, scope: int = 300) -> DataFrame:
-    """``docs`` with every secret found replaced by its kind in brackets; columns and rows stay the same."""
-    hits = scan(docs, scope).selectExpr("doc_id", "concat(base, linked) AS secret_spans").where("size(secret_spans) > 0")
-    texts = docs.select("doc_id", "text").join(hits, "doc_id").selectExpr(
-        "doc_id AS secret_doc", f"{spans.redact('secret_spans')} AS secret_text"
-    )
-    cleaned = F.coalesce("secret_text", docs["text"])
-    joined = docs.join(texts, docs["doc_id"] == F.col("secret_doc"), "left")
+    """``docs`` with every secret found replaced by its kind in brackets; columns and rows stay the same.
+
+    Only ``text`` is needed: texts are told apart by their digests, so ids may be null or repeated.
+    """
+    digest = F.sha2(F.col("text").cast("binary"), 256)
+    found = scan(docs.select(digest.alias("doc_id"), "text"), scope)
+    hits = found.selectExpr("doc_id AS secret_digest", "concat(base, linked) AS secret_spans").where("size(secret_spans) > 0")
+    joined = docs.join(hits.dropDuplicates(["secret_digest"]), digest == F.col("secret_digest"), "left")
+    cleaned = F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(F.expr(spans.redact("secret_spans")))
     return joined.select(*[cleaned.alias("text") if c == "text" else docs[c] for c in docs.columns])
