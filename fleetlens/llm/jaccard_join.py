@@ -182,22 +182,13 @@ def _signatures(percent: int, size: int):
     return run
 
 
-def _packed_sets(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [found.tobytes() for found in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-    return run
-
-
-def _stars(percent: int):
+def _stars(percent: int, size: int):
     def run(cell: pa.Table) -> pa.Table:
         ids = cell.column("doc_id").to_numpy()
         order = np.argsort(ids)
         ids = ids[order]
-        packed = cell.column("shingles").to_pylist()
-        sets = [np.frombuffer(packed[i], dtype=np.uint64) for i in order]
+        found = [one for chunk in cell.column("text").chunks for one in shingle_sets(chunk, size)]
+        sets = [found[i] for i in order]
         sizes = np.array([len(s) for s in sets])
         rows, heads = SignatureTree(sizes, sets, percent).groups()
         apart = rows != heads
@@ -206,6 +197,19 @@ def _stars(percent: int):
     return run
 
 
+def _frequent_keys(signatures: DataFrame) -> DataFrame:
+    """(key, known_cell): hashes that very many documents have, and the cell to file them under.
+
+    One document in 64 tells which hashes these are: those of at least a thousandth of the documents.
+    So there are at most a thousand times as many as a document has on average, whatever the number of
+    documents.  A hash that the sample misses is found by the shuffle like all others.
+    """
+    sample = signatures.where(F.pmod(F.xxhash64("doc_id"), F.lit(64)) == 0)
+    least = max(20, sample.count() // 1000)
+    keys = sample.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
+    return keys.agg(F.count("*").alias("n"), F.min("doc_id").alias("known_cell")).where(F.col("n") >= least).drop("n")
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold_percent: int = 80, shingle_words: int = 5, cell_shingles: int = 4_000_000
 ) -> DataFrame:
@@ -224,18 +228,32 @@ def near_duplicate_groups(
     ).write.parquet(f"{work}/signatures")
     signatures = spark.read.parquet(f"{work}/signatures")
 
-    classes = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("head"))
-    heads = classes.select(F.col("head").alias("doc_id"))
-    filed = signatures.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = filed.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("cell")).where("holders > 1")
-    counts = filed.join(shared.select("key", "cell"), "key").groupBy("doc_id", "cell").agg(F.count("*").alias("n"))
+    classes = (
+        signatures.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("head"), F.min("n_shingles").alias("n_shingles"))
+    )
+    filed = signatures.select("doc_id", F.explode("keys").alias("key"))
+    filed = filed.join(F.broadcast(_frequent_keys(signatures)), "key", "left")
+    # Rows are shuffled once by key.  Those of frequent keys know their cell, so they are spread by document.
+    holders = Window.partitionBy("key", F.when(F.col("known_cell").isNotNull(), F.col("doc_id")))
+    shared = filed.select(
+        "doc_id", "known_cell", F.count("*").over(holders).alias("holders"), F.min("doc_id").over(holders).alias("first")
+    ).where("holders > 1 OR known_cell IS NOT NULL")
+    # Partitioned by document from here on, also for the window and the join.
+    counts = (
+        shared.select("doc_id", F.coalesce("known_cell", "first").alias("cell"))
+        .repartition("doc_id")
+        .groupBy("doc_id", "cell")
+        .agg(F.count("*").alias("n"))
+    )
     # Linked documents have at least ``needed`` of these keys in common.  Each may leave its smallest
     # cells while they hold less than half of that; some common key is then left in a cell of both.
     needed = 1 + F.floor(F.ceil(F.col("n_shingles") * percent / 100) / 10)
     own = Window.partitionBy("doc_id")
     (
         counts.select("*", F.sum("n").over(own).alias("found"), F.sum("n").over(own.orderBy("n", "cell")).alias("upto"))
-        .join(signatures.select("doc_id", "n_shingles"), "doc_id")
+        .join(classes.select(F.col("head").alias("doc_id"), "n_shingles"), "doc_id")  # other copies go here
         .where((F.col("found") >= needed) & (2 * F.col("upto") >= needed))
         .select("doc_id", "n_shingles", "cell")
         .write.parquet(f"{work}/cells")
@@ -250,10 +268,9 @@ def near_duplicate_groups(
         .select("doc_id", "cell", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("doc_id", "cell", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
     )
-    sets = texts.join(dealt.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _packed_sets(shingle_words), "doc_id long, shingles binary"
-    )
-    stars = dealt.join(sets, "doc_id").groupBy("cell", "i", "j").applyInArrow(_stars(percent), "a long, b long")
+    # Texts travel, not their sets of hashes, which are larger and don't compress.
+    cells = texts.join(dealt, "doc_id").groupBy("cell", "i", "j")
+    stars = cells.applyInArrow(_stars(percent, shingle_words), "a long, b long")
     groups = connected_components(stars).withColumnRenamed("node", "head")
     classes = classes.join(groups, "head", "left").select("digest", F.coalesce("component", "head").alias("component_id"))
     return signatures.join(classes, "digest", "left").select(

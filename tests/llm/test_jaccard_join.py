@@ -85,3 +85,11 @@ def test_signature_tree_with_shared_bits(monkeypatch, max_bits):
             if 100 * both >= 80 * (len(a) + len(sets[j]) - both):
                 assert together(i, j)
     assert all(heads[i] // 9 == rows[i] // 9 for i in range(len(rows)))
+
+
+def test_passage_in_very_many_documents(spark):
+    """A passage that all of 4,000 documents have must link none, and hide no near copy."""
+    passage = "this notice stands in every text of the collection"
+    texts = [(i, " ".join(f"w{i % 3600}x{k}" for k in range(30)) + f" {passage}" + " more" * (i >= 3600)) for i in range(4000)]
+    rows = jaccard_join.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 3600 for i in range(4000)}
