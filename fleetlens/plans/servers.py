@@ -1,4 +1,4 @@
-"""Server-level jobs over a fleet export folder: catalog findings, backups and waits."""
+"""Server-level jobs over a fleet export folder: catalog findings, backups, waits and memory."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import backups, catalog, waits
+from fleetlens.operators import backups, catalog, memory, waits
 from fleetlens.plans.defaults import REPORT_AS_OF
 from fleetlens.sources.readers import read_table
 
@@ -70,3 +70,27 @@ def missing_log_backups(spark: SparkSession, root: str, as_of: datetime = REPORT
 
 def backup_gaps(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     return backups.backup_gaps(_catalog(spark, root), _backups(spark, root), as_of)
+
+
+def _memory(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "memory_counters")
+
+
+def normalize_memory_counters(spark: SparkSession, root: str) -> DataFrame:
+    return memory.normalize_memory_counters(_memory(spark, root))
+
+
+def memory_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return memory.memory_nodes(normalize_memory_counters(spark, root), _memory(spark, root))
+
+
+def memory_tree(spark: SparkSession, root: str) -> DataFrame:
+    return memory.memory_tree(memory_nodes(spark, root))
+
+
+def page_life_health(spark: SparkSession, root: str) -> DataFrame:
+    return memory.page_life_health(normalize_memory_counters(spark, root))
+
+
+def memory_config(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return memory.memory_config(_memory(spark, root), as_of)

@@ -210,6 +210,15 @@ RING_BUFFERS = _schema(
     ("record", S),
 )
 
+MEMORY_COUNTERS = _schema(
+    ("server_id", S),
+    ("snapshot_ts", TS),
+    ("object_name", S),
+    ("counter_name", S),
+    ("instance_name", S),
+    ("cntr_value", L),
+)
+
 TABLES: dict[str, StructType] = {
     "database_catalog": DATABASE_CATALOG,
     "query_texts": QUERY_TEXTS,
@@ -223,4 +232,5 @@ TABLES: dict[str, StructType] = {
     "trace_events": TRACE_EVENTS,
     "xevents": XEVENTS,
     "ring_buffers": RING_BUFFERS,
+    "memory_counters": MEMORY_COUNTERS,
 }
