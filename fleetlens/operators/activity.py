@@ -1,10 +1,8 @@
 """Live-activity snapshots: waiting tasks, temp-database contention and transactions, cached statements.
 
-Inputs are periodic exports of a server's live views.  Every snapshot table
-carries ``server_id`` and ``snapshot_ts``; rows of one snapshot are joined
-only with rows of the same snapshot.  Text and plans are looked up by handle
-in per-server ``sql_text`` (server_id, handle, text) and ``cached_plans``
-(server_id, plan_handle, query_plan) tables.
+``sessions`` holds periodic snapshots of a server's sessions (server_id, snapshot_ts, session_id), each with
+its running request, if any, and the lists of its waiting ``tasks`` and of its ``transactions``, one entry
+per transaction and database.
 """
 
 from __future__ import annotations
@@ -67,27 +65,27 @@ def statement_text(text: Column, start_offset: Column, end_offset: Column) -> Co
     return F.decode(F.substring(utf16, (start_offset + 1).cast("int"), (chars * 2).cast("int")), "UTF-16LE")
 
 
-def waiting_tasks(
-    tasks: DataFrame, sessions: DataFrame, requests: DataFrame, sql_text: DataFrame, cached_plans: DataFrame
-) -> DataFrame:
-    """Waiting tasks of user sessions with blocker, program, CPU, and text and plan when known.
+def _tasks(sessions: DataFrame, *more: Column | str) -> DataFrame:
+    return sessions.select(*SNAP, "session_id", *more, F.inline("tasks"))
+
+
+def _temp_transactions(sessions: DataFrame, *more: Column | str) -> DataFrame:
+    return sessions.select(*SNAP, *more, F.inline(F.filter("transactions", lambda t: t.database_id == TEMP_DATABASE_ID)))
+
+
+def waiting_tasks(sessions: DataFrame) -> DataFrame:
+    """Waiting tasks of user sessions' requests with blocker, program, CPU, and text and plan when known.
 
     For parallelism waits the node id is the text after the last ``=`` of the
     resource description.
     """
-    user = sessions.filter(F.col("is_user_process")).select(*SNAP, "session_id", "program_name")
-    req = requests.select(*SNAP, "session_id", "database_id", "cpu_time", "sql_handle", "plan_handle")
-    text = sql_text.select("server_id", F.col("handle").alias("sql_handle"), "text")
-    plans = cached_plans.select("server_id", "plan_handle", "query_plan")
+    has_request = F.col("status").isNotNull() | F.col("database_id").isNotNull() | F.col("cpu_time").isNotNull()
     rd = F.col("resource_description")
     node = F.when(
         (F.col("wait_type") == "CXPACKET") & (F.instr(rd, "=") > 0), F.substring_index(rd, "=", -1)
     )
     return (
-        tasks.join(user, [*SNAP, "session_id"])
-        .join(req, [*SNAP, "session_id"])
-        .join(text, ["server_id", "sql_handle"], "left")
-        .join(plans, ["server_id", "plan_handle"], "left")
+        _tasks(sessions.where(F.col("is_user_process") & has_request), "program_name", "text", "database_id", "query_plan", "cpu_time")
         .select(
             *SNAP,
             "session_id",
@@ -107,22 +105,22 @@ def waiting_tasks(
     )
 
 
-def allocation_contention(tasks: DataFrame) -> DataFrame:
+def allocation_contention(sessions: DataFrame) -> DataFrame:
     """Tasks waiting with a page latch on the temp database's first allocation pages."""
-    return tasks.filter(
+    return _tasks(sessions).where(
         F.col("resource_description").isin(*ALLOCATION_PAGES)
         & F.coalesce(like_ci("wait_type", "PAGE%LATCH_%"), F.lit(False))
     )
 
 
-def temp_transactions(transactions: DataFrame) -> DataFrame:
+def temp_transactions(sessions: DataFrame) -> DataFrame:
     """Temp-database transactions: age at the snapshot, decoded type and state, log figures.
 
     The age counts second boundaries crossed between the begin time and the
-    snapshot time.
+    snapshot time.  A transaction that several sessions share has one row.
     """
     age = F.floor(F.unix_micros("snapshot_ts") / 1_000_000) - F.floor(F.unix_micros("begin_time") / 1_000_000)
-    return transactions.filter(F.col("database_id") == TEMP_DATABASE_ID).select(
+    return _temp_transactions(sessions).select(
         *SNAP,
         "transaction_id",
         "begin_time",
@@ -134,48 +132,24 @@ def temp_transactions(transactions: DataFrame) -> DataFrame:
         "last_lsn",
         "most_recent_savepoint_lsn",
         "commit_lsn",
-    )
+    ).distinct()
 
 
-def temp_statements(
-    transactions: DataFrame,
-    session_transactions: DataFrame,
-    requests: DataFrame,
-    sql_text: DataFrame,
-    cached_plans: DataFrame,
-) -> DataFrame:
+def temp_statements(sessions: DataFrame) -> DataFrame:
     """Sessions holding temp-database transactions, with batch, current statement and plan.
 
-    Sessions without a running request stay (left joins).  The statement is
-    the batch when the slice is empty.
+    Sessions without a running request stay.  The statement is the batch when
+    the slice is empty.
     """
-    temp = transactions.filter(F.col("database_id") == TEMP_DATABASE_ID).select(
-        *SNAP, "transaction_id", "log_bytes_reserved"
-    )
-    req = requests.select(
-        *SNAP,
-        "session_id",
-        "status",
-        "transaction_isolation_level",
-        "plan_handle",
-        "statement_start_offset",
-        "statement_end_offset",
-    )
-    text = sql_text.select("server_id", F.col("handle").alias("plan_handle"), "text")
-    plans = cached_plans.select("server_id", "plan_handle", "query_plan")
-    rows = (
-        temp.join(session_transactions.select(*SNAP, "transaction_id", "session_id"), [*SNAP, "transaction_id"])
-        .join(req, [*SNAP, "session_id"], "left")
-        .join(text, ["server_id", "plan_handle"], "left")
-        .join(plans, ["server_id", "plan_handle"], "left")
-    )
     stmt = statement_text(F.col("text"), F.col("statement_start_offset"), F.col("statement_end_offset"))
     isolation = F.coalesce(
         _decode(ISOLATION_LEVELS, "transaction_isolation_level"), F.col("transaction_isolation_level").cast("string")
     )
-    return rows.select(
+    request = ["text", "statement_start_offset", "statement_end_offset", "status", "transaction_isolation_level", "query_plan"]
+    return _temp_transactions(sessions, "session_id", *request).select(
         *SNAP,
         "session_id",
+        "transaction_id",
         F.col("text").alias("batch_text"),
         F.coalesce(F.nullif(stmt, F.lit("")), F.col("text")).alias("statement"),
         "log_bytes_reserved",
@@ -189,7 +163,7 @@ def top_cached_statements(query_stats: DataFrame, sql_text: DataFrame, n: int =
     """Per server and snapshot, the cached statements with the highest mean CPU.
 
     ``query_stats`` holds one row per cached plan and statement (``plan_handle``,
-    ``sql_handle`` and the statement's offsets).  Means and millisecond totals
+    ``sql_handle`` and the statement's offsets), ``sql_text`` each server's texts by handle.  Means and millisecond totals
     use integer division, as the counters are whole microseconds and counts.
     Statements never executed have no mean and rank last; ties are broken by
     handle and offset, so the ranking is deterministic.

@@ -1,9 +1,8 @@
 """Storage findings: per-file I/O latency, table page counts and index maintenance.
 
-Inputs are per-server exports of file I/O statistics and database files, and
-per-database exports of objects, schemas, indexes, partitions, allocation
-units and index physical statistics.  Database-scoped tables carry
-``server_id`` and ``database_name``; ids are only unique inside them.
+``file_io_stats`` holds snapshots of every database file with its counters since the server's start;
+``index_partitions`` the newest state of every index partition.  Object and index ids are only unique
+inside one server and database.
 """
 
 from __future__ import annotations
@@ -28,20 +27,14 @@ def _gib(col: str, scale: int, precision: int) -> Column:
     return (F.col(col).cast("decimal(38,6)") / F.lit(GIB)).cast(f"decimal({precision},{scale})")
 
 
-def file_io_latency(io: DataFrame, files: DataFrame, databases: DataFrame) -> DataFrame:
+def file_io_latency(file_io_stats: DataFrame) -> DataFrame:
     """Per database file with both reads and writes: size, traffic, mean stalls and limits.
 
     Mean stalls are truncated to whole ms.  The related-wait labels name the
     wait type that slow reads or writes of that file show up as (NULL where
     none applies); the temp database is recognised by database name.
     """
-    names = databases.select("server_id", "database_id", "database_name").dropDuplicates(["server_id", "database_id"])
-    rows = (
-        io.filter((F.col("num_of_reads") > 0) & (F.col("num_of_writes") > 0))
-        .join(files.select("server_id", "database_id", "file_id", "name", "type", "type_desc", "physical_name"),
-              ["server_id", "database_id", "file_id"])
-        .join(names, ["server_id", "database_id"], "left")
-    )
+    rows = file_io_stats.where((F.col("num_of_reads") > 0) & (F.col("num_of_writes") > 0))
     ftype = F.col("type")
     is_temp = F.lower(F.col("database_name")) == "tempdb"
 
@@ -81,28 +74,24 @@ def file_io_latency(io: DataFrame, files: DataFrame, databases: DataFrame) -> Da
     ).orderBy(F.col("avg_read_stall_ms").desc(), "server_id", "database_name", "logical_file_name")
 
 
-def _tables(objects: DataFrame) -> DataFrame:
-    return objects.filter(
-        (F.col("type") == USER_TABLE)
-        & ~F.coalesce(F.col("is_ms_shipped"), F.lit(False))
-    ).select(*DB, "object_id", "schema_id", F.col("name").alias("table_name"))
+def _tables(index_partitions: DataFrame) -> DataFrame:
+    return index_partitions.where(
+        (F.col("object_type") == USER_TABLE) & ~F.coalesce(F.col("is_ms_shipped"), F.lit(False))
+    ).withColumnRenamed("object_name", "table_name")
 
 
-def table_pages(objects: DataFrame, indexes: DataFrame, partitions: DataFrame, allocation_units: DataFrame) -> DataFrame:
+def table_pages(index_partitions: DataFrame) -> DataFrame:
     """Total, used and unused pages per table name and partition row count, over all its indexes.
 
     Tables named like ``dt%``, shipped tables and ids up to 255 are skipped.
     Grouping by (name, row count) merges same-named tables of different
     schemas and splits a table whose partitions hold different row counts.
     """
-    tables = _tables(objects).filter(
+    tables = _tables(index_partitions).where(
         ~F.coalesce(like_ci("table_name", "dt%"), F.lit(False)) & (F.col("object_id") > 255)
     )
-    units = allocation_units.select(*DB, F.col("container_id").alias("partition_id"), "total_pages", "used_pages")
     return (
-        tables.join(indexes.select(*DB, "object_id", "index_id"), [*DB, "object_id"])
-        .join(partitions.select(*DB, "partition_id", "object_id", "index_id", "rows"), [*DB, "object_id", "index_id"])
-        .join(units, [*DB, "partition_id"])
+        tables
         .groupBy(*DB, "table_name", F.col("rows").alias("row_count"))
         .agg(F.sum("total_pages").alias("total_pages"), F.sum("used_pages").alias("used_pages"))
         .withColumn("unused_pages", F.col("total_pages") - F.col("used_pages"))
@@ -111,27 +100,24 @@ def table_pages(objects: DataFrame, indexes: DataFrame, partitions: DataFrame, a
 
 
 def index_maintenance(
-    index_stats: DataFrame, objects: DataFrame, schemas: DataFrame, indexes: DataFrame,
-    min_pages: int = 500, min_fragmentation: float = 5.0,
+    index_partitions: DataFrame, min_pages: int = 500, min_fragmentation: float = 5.0
 ) -> DataFrame:
-    """Findings: named indexes over ``min_pages`` pages at least ``min_fragmentation`` % fragmented.
+    """Findings: partitions of named indexes over ``min_pages`` pages at least ``min_fragmentation`` % fragmented.
 
     The action is REORGANIZE below 30 % (judged on the unrounded value) and
     REBUILD otherwise; the percentage is reported rounded to whole percent.
     Nothing is rebuilt.
     """
     frag = F.col("avg_fragmentation_in_percent")
-    stats = index_stats.filter((F.col("page_count") > min_pages) & (frag >= min_fragmentation))
-    named = indexes.filter(F.col("name").isNotNull()).select(*DB, "object_id", "index_id", F.col("name").alias("index_name"))
     return (
-        stats.join(_tables(objects), [*DB, "object_id"])
-        .join(schemas.select(*DB, "schema_id", F.col("name").alias("schema_name")), [*DB, "schema_id"])
-        .join(named, [*DB, "object_id", "index_id"])
+        _tables(index_partitions)
+        .where((F.col("page_count") > min_pages) & (frag >= min_fragmentation) & F.col("index_name").isNotNull())
         .select(
             *DB,
             "schema_name",
             "table_name",
             "index_name",
+            "partition_number",
             "page_count",
             F.round(frag, 0).alias("fragmentation_pct"),
             F.when(frag < REORGANIZE_BELOW, F.lit("REORGANIZE")).otherwise(F.lit("REBUILD")).alias("action"),

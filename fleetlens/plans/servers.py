@@ -1,4 +1,4 @@
-"""Server-level jobs over a fleet export folder: catalog findings, backups, waits and memory."""
+"""Server-level jobs over a fleet export folder: catalog findings, backups, waits, memory, storage and activity."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import backups, catalog, memory, waits
+from fleetlens.operators import activity, backups, catalog, memory, storage, waits
 from fleetlens.plans.defaults import REPORT_AS_OF
 from fleetlens.sources.readers import read_table
 
@@ -94,3 +94,31 @@ def page_life_health(spark: SparkSession, root: str) -> DataFrame:
 
 def memory_config(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     return memory.memory_config(_memory(spark, root), as_of)
+
+
+def file_io_latency(spark: SparkSession, root: str) -> DataFrame:
+    return storage.file_io_latency(read_table(spark, root, "file_io_stats"))
+
+
+def table_pages(spark: SparkSession, root: str) -> DataFrame:
+    return storage.table_pages(read_table(spark, root, "index_partitions"))
+
+
+def index_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    return storage.index_maintenance(read_table(spark, root, "index_partitions"))
+
+
+def waiting_tasks(spark: SparkSession, root: str) -> DataFrame:
+    return activity.waiting_tasks(read_table(spark, root, "sessions"))
+
+
+def allocation_contention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.allocation_contention(read_table(spark, root, "sessions"))
+
+
+def temp_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.temp_transactions(read_table(spark, root, "sessions"))
+
+
+def temp_statements(spark: SparkSession, root: str) -> DataFrame:
+    return activity.temp_statements(read_table(spark, root, "sessions"))

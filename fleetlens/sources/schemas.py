@@ -8,8 +8,10 @@ timestamps are UTC instants with microsecond precision.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -219,6 +221,87 @@ MEMORY_COUNTERS = _schema(
     ("cntr_value", L),
 )
 
+WAITING_TASK = _schema(
+    ("exec_context_id", L),
+    ("wait_duration_ms", L),
+    ("wait_type", S),
+    ("blocking_session_id", L),
+    ("resource_description", S),
+)
+
+LSN = DecimalType(25, 0)
+DATABASE_TRANSACTION = _schema(
+    ("transaction_id", L),
+    ("database_id", L),
+    ("begin_time", TS),
+    ("type", I),
+    ("state", I),
+    ("log_record_count", L),
+    ("log_bytes_reserved", L),
+    ("begin_lsn", LSN),
+    ("last_lsn", LSN),
+    ("most_recent_savepoint_lsn", LSN),
+    ("commit_lsn", LSN),
+)
+
+SESSIONS = _schema(
+    ("server_id", S),
+    ("snapshot_ts", TS),
+    ("session_id", L),
+    ("program_name", S),
+    ("login_name", S),
+    ("is_user_process", B),
+    ("status", S),
+    ("database_id", L),
+    ("cpu_time", L),
+    ("text", S),
+    ("query_plan", S),
+    ("statement_start_offset", I),
+    ("statement_end_offset", I),
+    ("transaction_isolation_level", I),
+    ("tasks", ArrayType(WAITING_TASK)),
+    ("transactions", ArrayType(DATABASE_TRANSACTION)),
+)
+
+FILE_IO_STATS = _schema(
+    ("server_id", S),
+    ("snapshot_ts", TS),
+    ("database_id", L),
+    ("file_id", L),
+    ("database_name", S),
+    ("name", S),
+    ("type", I),
+    ("type_desc", S),
+    ("physical_name", S),
+    ("size", L),
+    ("space_used", L),
+    ("size_on_disk_bytes", L),
+    ("num_of_reads", L),
+    ("num_of_writes", L),
+    ("num_of_bytes_read", L),
+    ("num_of_bytes_written", L),
+    ("io_stall_read_ms", L),
+    ("io_stall_write_ms", L),
+)
+
+INDEX_PARTITIONS = _schema(
+    ("server_id", S),
+    ("database_name", S),
+    ("object_id", L),
+    ("index_id", L),
+    ("partition_number", I),
+    ("schema_name", S),
+    ("object_name", S),
+    ("object_type", S),
+    ("is_ms_shipped", B),
+    ("index_name", S),
+    ("rows", L),
+    ("total_pages", L),
+    ("used_pages", L),
+    ("page_count", L),
+    ("avg_fragmentation_in_percent", D),
+)
+
 TABLES: dict[str, StructType] = {
     "database_catalog": DATABASE_CATALOG,
     "query_texts": QUERY_TEXTS,
@@ -233,4 +316,7 @@ TABLES: dict[str, StructType] = {
     "xevents": XEVENTS,
     "ring_buffers": RING_BUFFERS,
     "memory_counters": MEMORY_COUNTERS,
+    "sessions": SESSIONS,
+    "file_io_stats": FILE_IO_STATS,
+    "index_partitions": INDEX_PARTITIONS,
 }

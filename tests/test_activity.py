@@ -5,14 +5,19 @@ from __future__ import annotations
 import datetime as dt
 
 from fleetlens.operators import activity
+from fleetlens.sources.schemas import SESSIONS
 
 T0 = dt.datetime(2026, 11, 20, 12, 0, 0, 500000, tzinfo=dt.timezone.utc)
 
-TASKS = "server_id string, snapshot_ts timestamp, session_id bigint, exec_context_id bigint, wait_duration_ms bigint, wait_type string, blocking_session_id bigint, resource_description string"
-SESSIONS = "server_id string, snapshot_ts timestamp, session_id bigint, program_name string, is_user_process boolean"
-REQUESTS = "server_id string, snapshot_ts timestamp, session_id bigint, database_id bigint, cpu_time bigint, sql_handle binary, plan_handle binary, statement_start_offset int, statement_end_offset int, transaction_isolation_level int, status string"
+SESSION = {"server_id": "s", "snapshot_ts": T0, "is_user_process": True, "tasks": [], "transactions": []}
+
+
+def sessions(spark, *rows):
+    """Session rows; columns that a row leaves out are null, as for a session without a request."""
+    return spark.createDataFrame([tuple((SESSION | r).get(c) for c in SESSIONS.names) for r in rows], SESSIONS)
+
+
 TEXT = "server_id string, handle binary, text string"
-PLANS = "server_id string, plan_handle binary, query_plan string"
 
 
 def test_statement_slice_utf16(spark):
@@ -25,22 +30,14 @@ def test_statement_slice_utf16(spark):
 
 
 def test_waiting_tasks_joins_and_node_id(spark):
-    tasks = spark.createDataFrame(
-        [
-            ("s", T0, 51, 0, 100, "CXPACKET", None, "exchangeEvent id=Pipe1 nodeId=7"),
-            ("s", T0, 52, 0, 50, "LCK_M_X", 51, "keylock"),
-            ("s", T0, 3, 0, 10, "CXPACKET", None, "x=1"),
-        ],
-        TASKS,
-    )
-    sessions = spark.createDataFrame([("s", T0, 51, "app", True), ("s", T0, 52, "etl", True), ("s", T0, 3, "sys", False)], SESSIONS)
-    requests = spark.createDataFrame(
-        [("s", T0, 51, 5, 900, b"\x01", b"\x02", 0, -1, 2, "running"), ("s", T0, 52, 5, 10, b"\x09", None, 0, -1, 2, "suspended"), ("s", T0, 3, 1, 1, None, None, 0, -1, 2, "background")],
-        REQUESTS,
+    rows = sessions(
+        spark,
+        {"session_id": 51, "program_name": "app", "database_id": 5, "cpu_time": 900, "status": "running", "text": "SELECT a FROM t",
+         "query_plan": "<plan/>", "tasks": [(0, 100, "CXPACKET", None, "exchangeEvent id=Pipe1 nodeId=7")]},
+        {"session_id": 52, "program_name": "etl", "database_id": 5, "cpu_time": 10, "status": "suspended", "tasks": [(0, 50, "LCK_M_X", 51, "keylock")]},
+        {"session_id": 3, "program_name": "sys", "is_user_process": False, "status": "background", "tasks": [(0, 10, "CXPACKET", None, "x=1")]},
     )
-    text = spark.createDataFrame([("s", b"\x01", "SELECT a FROM t")], TEXT)
-    plans = spark.createDataFrame([("s", b"\x02", "<plan/>")], PLANS)
-    out = activity.waiting_tasks(tasks, sessions, requests, text, plans).collect()
+    out = activity.waiting_tasks(rows).collect()
     assert [(r.session_id, r.node_id, r.text, r.query_plan, r.blocking_session_id) for r in out] == [
         (51, "7", "SELECT a FROM t", "<plan/>", None),
         (52, None, None, None, 51),
@@ -48,37 +45,29 @@ def test_waiting_tasks_joins_and_node_id(spark):
 
 
 def test_allocation_contention(spark):
-    tasks = spark.createDataFrame(
-        [
-            ("s", T0, 1, 0, 5, "PAGELATCH_UP", None, "2:1:1"),
-            ("s", T0, 2, 0, 5, "pageiolatch_sh", None, "2:1:3"),
-            ("s", T0, 3, 0, 5, "PAGELATCH_UP", None, "2:1:4"),
-            ("s", T0, 4, 0, 5, "LCK_M_X", None, "2:1:2"),
-        ],
-        TASKS,
-    )
-    assert sorted(r.session_id for r in activity.allocation_contention(tasks).collect()) == [1, 2]
-
-
-TRAN = "server_id string, snapshot_ts timestamp, transaction_id bigint, database_id bigint, begin_time timestamp, type int, state int, log_record_count bigint, log_bytes_reserved bigint, begin_lsn decimal(25,0), last_lsn decimal(25,0), most_recent_savepoint_lsn decimal(25,0), commit_lsn decimal(25,0)"
+    waits = [("PAGELATCH_UP", "2:1:1"), ("pageiolatch_sh", "2:1:3"), ("PAGELATCH_UP", "2:1:4"), ("LCK_M_X", "2:1:2")]
+    rows = sessions(spark, *[{"session_id": i, "tasks": [(0, 5, kind, None, page)]} for i, (kind, page) in enumerate(waits, 1)])
+    assert sorted(r.session_id for r in activity.allocation_contention(rows).collect()) == [1, 2]
 
 
 def test_temp_transactions_age_counts_boundaries(spark):
     begin = T0 - dt.timedelta(microseconds=600000)  # 11:59:59.9 to 12:00:00.5 crosses one second boundary
-    rows = [("s", T0, 7, 2, begin, 1, 4, 12, 100, None, None, None, None), ("s", T0, 8, 5, begin, 1, 4, 1, 1, None, None, None, None)]
-    out = activity.temp_transactions(spark.createDataFrame(rows, TRAN)).collect()
+    touched = [(7, 2, begin, 1, 4, 12, 100, None, None, None, None), (7, 5, begin, 1, 4, 1, 1, None, None, None, None)]
+    shared = sessions(spark, {"session_id": 60, "transactions": touched}, {"session_id": 61, "transactions": touched})
+    out = activity.temp_transactions(shared).collect()
     assert [(r.transaction_id, r.age_seconds, r.transaction_type, r.state_description) for r in out] == [
         (7, 1, "Read/write", "The transaction has generated log records.")
     ]
 
 
 def test_temp_statements_keeps_idle_sessions(spark):
-    trans = spark.createDataFrame([("s", T0, 7, 2, T0, 1, 2, 1, 500, None, None, None, None), ("s", T0, 8, 2, T0, 1, 2, 1, 20, None, None, None, None)], TRAN)
-    sess = spark.createDataFrame([("s", T0, 60, 7), ("s", T0, 61, 8)], "server_id string, snapshot_ts timestamp, session_id bigint, transaction_id bigint")
-    requests = spark.createDataFrame([("s", T0, 60, 2, 1, None, b"\x05", 0, 16, 7, "running")], REQUESTS)
-    text = spark.createDataFrame([("s", b"\x05", "SELECT 1; SELECT 2")], TEXT)
-    plans = spark.createDataFrame([], PLANS)
-    out = {r.session_id: r for r in activity.temp_statements(trans, sess, requests, text, plans).collect()}
+    rows = sessions(
+        spark,
+        {"session_id": 60, "status": "running", "text": "SELECT 1; SELECT 2", "statement_start_offset": 0, "statement_end_offset": 16,
+         "transaction_isolation_level": 7, "transactions": [(7, 2, T0, 1, 2, 1, 500, None, None, None, None)]},
+        {"session_id": 61, "transactions": [(8, 2, T0, 1, 2, 1, 20, None, None, None, None)]},
+    )
+    out = {r.session_id: r for r in activity.temp_statements(rows).collect()}
     assert out[60].statement == "SELECT 1;" and out[60].isolation_level == "7"
     assert out[61].batch_text is None and out[61].log_bytes_reserved == 20
 

@@ -5,28 +5,21 @@ from __future__ import annotations
 import datetime as dt
 
 from fleetlens.operators import storage
+from fleetlens.sources.schemas import FILE_IO_STATS, INDEX_PARTITIONS
 
 T0 = dt.datetime(2026, 11, 20, tzinfo=dt.timezone.utc)
 GIB = 1024**3
 
 
 def test_file_io_latency(spark):
-    io = spark.createDataFrame(
-        [
-            ("s", T0, 5, 1, 2 * GIB, 10, 5, GIB // 2, GIB, 99, 20),
-            ("s", T0, 5, 2, GIB, 4, 4, 0, 100, 10, 3),
-            ("s", T0, 2, 1, GIB, 3, 3, 10, 10, 9, 9),
-            ("s", T0, 6, 1, GIB, 0, 3, 0, 10, 0, 9),
-        ],
-        "server_id string, snapshot_ts timestamp, database_id bigint, file_id bigint, size_on_disk_bytes bigint, num_of_reads bigint, num_of_writes bigint, num_of_bytes_read bigint, num_of_bytes_written bigint, io_stall_read_ms bigint, io_stall_write_ms bigint",
-    )
-    files = spark.createDataFrame(
-        [("s", 5, 1, "app", 0, "ROWS", "d:\\data\\app.mdf"), ("s", 5, 2, "app_log", 1, "LOG", "l:\\log\\app.ldf"),
-         ("s", 2, 1, "tempdev", 0, "ROWS", "t:\\tempdb.mdf"), ("s", 6, 1, "idle", 0, "ROWS", "d:\\idle.mdf")],
-        "server_id string, database_id bigint, file_id bigint, name string, type int, type_desc string, physical_name string",
-    )
-    dbs = spark.createDataFrame([("s", 5, "App"), ("s", 2, "tempdb"), ("s", 6, "Idle")], "server_id string, database_id bigint, database_name string")
-    out = {r.logical_file_name: r for r in storage.file_io_latency(io, files, dbs).collect()}
+    files = [
+        (5, 1, "App", "app", 0, "ROWS", "d:\\data\\app.mdf", 2 * GIB, 10, 5, GIB // 2, GIB, 99, 20),
+        (5, 2, "App", "app_log", 1, "LOG", "l:\\log\\app.ldf", GIB, 4, 4, 0, 100, 10, 3),
+        (2, 1, "tempdb", "tempdev", 0, "ROWS", "t:\\tempdb.mdf", GIB, 3, 3, 10, 10, 9, 9),
+        (6, 1, "Idle", "idle", 0, "ROWS", "d:\\idle.mdf", GIB, 0, 3, 0, 10, 0, 9),
+    ]
+    io = spark.createDataFrame([("s", T0, *f[:7], 1, 1, *f[7:]) for f in files], FILE_IO_STATS)
+    out = {r.logical_file_name: r for r in storage.file_io_latency(io).collect()}
     assert set(out) == {"app [ROWS]", "app_log [LOG]", "tempdev [ROWS]"}
     app = out["app [ROWS]"]
     assert (app.drive, float(app.size_gb), float(app.gb_read), app.avg_read_stall_ms, app.avg_write_stall_ms) == ("D:", 2.0, 0.5, 9, 4)
@@ -36,34 +29,26 @@ def test_file_io_latency(spark):
     assert out["tempdev [ROWS]"].read_related_wait is None and out["tempdev [ROWS]"].write_related_wait is None
 
 
-OBJ = "server_id string, database_name string, object_id bigint, schema_id bigint, name string, type string, type_desc string, is_ms_shipped boolean"
+def partitions(spark, *rows):
+    """Rows of (object_id, name, type, index_id, index_name, rows, total_pages, used_pages, page_count, fragmentation)."""
+    return spark.createDataFrame([("s", "d", o, i, 1, "dbo", name, kind, False, *rest) for o, name, kind, i, *rest in rows], INDEX_PARTITIONS)
 
 
 def test_table_pages(spark):
-    objects = spark.createDataFrame(
-        [("s", "d", 300, 1, "Orders", "U", "USER_TABLE", False), ("s", "d", 301, 1, "dtproperties", "U", "USER_TABLE", False),
-         ("s", "d", 100, 1, "sysx", "U", "USER_TABLE", False), ("s", "d", 302, 1, "v", "V", "VIEW", False)],
-        OBJ,
+    rows = partitions(
+        spark,
+        (300, "Orders", "U", 1, "PK", 50, 10, 8, 8, 0.0),
+        (300, "Orders", "U", 2, "IX", 50, 6, 6, 6, 0.0),
+        (301, "dtproperties", "U", 1, "PK", 5, 1, 1, 1, 0.0),
+        (100, "sysx", "U", 1, "PK", 5, 1, 1, 1, 0.0),
+        (302, "v", "V", 1, "IX", 5, 1, 1, 1, 0.0),
     )
-    indexes = spark.createDataFrame([("s", "d", 300, 1), ("s", "d", 300, 2), ("s", "d", 301, 1), ("s", "d", 100, 1)], "server_id string, database_name string, object_id bigint, index_id bigint")
-    parts = spark.createDataFrame(
-        [("s", "d", 1, 300, 1, 50), ("s", "d", 2, 300, 2, 50), ("s", "d", 3, 301, 1, 5), ("s", "d", 4, 100, 1, 5)],
-        "server_id string, database_name string, partition_id bigint, object_id bigint, index_id bigint, rows bigint",
-    )
-    units = spark.createDataFrame([("s", "d", 1, 10, 8), ("s", "d", 2, 6, 6), ("s", "d", 3, 1, 1), ("s", "d", 4, 1, 1)],
-                                  "server_id string, database_name string, container_id bigint, total_pages bigint, used_pages bigint")
-    out = storage.table_pages(objects, indexes, parts, units).collect()
+    out = storage.table_pages(rows).collect()
     assert [(r.table_name, r.row_count, r.total_pages, r.used_pages, r.unused_pages) for r in out] == [("Orders", 50, 16, 14, 2)]
 
 
 def test_index_maintenance(spark):
-    objects = spark.createDataFrame([("s", "d", 300, 1, "Orders", "U", "USER_TABLE", False)], OBJ)
-    schemas = spark.createDataFrame([("s", "d", 1, "dbo")], "server_id string, database_name string, schema_id bigint, name string")
-    indexes = spark.createDataFrame([("s", "d", 300, 0, None), ("s", "d", 300, 1, "PK"), ("s", "d", 300, 2, "IX"), ("s", "d", 300, 3, "IX2")],
-                                    "server_id string, database_name string, object_id bigint, index_id bigint, name string")
-    stats = spark.createDataFrame(
-        [("s", "d", 300, 0, 900, 50.0), ("s", "d", 300, 1, 900, 29.6), ("s", "d", 300, 2, 501, 30.0), ("s", "d", 300, 3, 500, 90.0)],
-        "server_id string, database_name string, object_id bigint, index_id bigint, page_count bigint, avg_fragmentation_in_percent double",
-    )
-    out = sorted((r.index_name, r.fragmentation_pct, r.action) for r in storage.index_maintenance(stats, objects, schemas, indexes).collect())
+    indexes = [(0, None, 900, 50.0), (1, "PK", 900, 29.6), (2, "IX", 501, 30.0), (3, "IX2", 500, 90.0), (4, "IX3", 501, 4.9)]
+    rows = partitions(spark, *[(300, "Orders", "U", i, name, 1, pages, pages, pages, percent) for i, name, pages, percent in indexes])
+    out = sorted((r.index_name, r.fragmentation_pct, r.action) for r in storage.index_maintenance(rows).collect())
     assert out == [("IX", 30.0, "REBUILD"), ("PK", 30.0, "REORGANIZE")]
