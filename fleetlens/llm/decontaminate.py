@@ -4,7 +4,9 @@ Windows as long as an item, placed where a document shares a word shingle with i
 fingerprint.  The fingerprints are split into one block more than the Hamming radius; a window within
 the radius of its item agrees with it in at least one block, so comparing blocks loses none of them.
 Each candidate is then checked exactly: the weight of the shingles that the window and the item
-have in common, against the weight of all.  Everything is DataFrame expressions.
+have in common, against the weight of all.  Items that share shingles are also compared with all weights
+alike: next to shingles that weigh little, a few changed words would outweigh a long match.  Everything is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -56,9 +58,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
 
     Returns (doc_id, item_id, similarity), one row for each document and item whose best window reaches
     ``similarity``: the weight of common 5-word shingles over that of all in the window and the item.
-    A shingle weighs less the more items have it.  Case and punctuation don't matter.  Items and
-    documents of fewer than five words, null ones included, never match.  The benchmark's shingles and
-    the windows are broadcast if they have at most ``broadcast_rows`` rows, else joined by shuffle.
+    A shingle weighs less the more items have it; the share of common shingles by mere number counts if it
+    is higher.  Case and punctuation don't matter.  Items and documents of fewer than five words, null ones
+    included, never match.  The benchmark's shingles and the windows are broadcast if they have at most
+    ``broadcast_rows`` rows, else joined by shuffle.
     """
     spark, work = docs.sparkSession, shared_work_dir(docs.sparkSession, "decontaminate")
     items = _shingled(benchmark, "item_id").selectExpr("item_id", "posexplode_outer(shingles) AS (place, hash)")
@@ -92,7 +95,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
         """transform(passage, h -> struct(h AS hash,
             coalesce(get(filter(item, s -> s.hash = h), 0).weight, 1D) AS weight)) AS passage""",
     ).write.parquet(f"{work}/passages")
-    spark.read.parquet(f"{work}/passages").selectExpr(
+    pairs = spark.read.parquet(f"{work}/passages")
+    unweighted = pairs.where("exists(item, s -> s.weight < 1)").selectExpr(
+        "doc_id",
+        "item_id",
+        "transform(item, s -> struct(s.place AS place, s.hash AS hash, 1D AS weight)) AS item",
+        "transform(passage, s -> struct(s.hash AS hash, 1D AS weight)) AS passage",
+    )
+    pairs.unionByName(unweighted).selectExpr(
         "*", f"{_fingerprint('passage')} AS window_print", f"{_fingerprint('item')} AS item_print"
     ).write.parquet(f"{work}/fingerprints")
     near = spark.read.parquet(f"{work}/fingerprints").where(f"arrays_overlap({_blocks('window_print')}, {_blocks('item_print')})").where(
