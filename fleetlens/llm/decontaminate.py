@@ -60,37 +60,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     ``similarity``: the weight of common 5-word shingles over that of all in the window and the item.
     A shingle weighs less the more items have it; the share of common shingles by mere number counts if it
     is higher.  Case and punctuation don't matter.  Items and documents of fewer than five words, null ones
-    included, never match.  The benchmark's shingles and the windows are broadcast if they have at most
-    ``broadcast_rows`` rows, else joined by shuffle.
+    included, never match.  A repeated item counts once, and one with several texts matches by any of them.
+    The benchmark's shingles and the windows are broadcast if they have at most ``broadcast_rows`` rows, else
+    joined by shuffle.
     """
     spark, work = docs.sparkSession, shared_work_dir(docs.sparkSession, "decontaminate")
-    items = _shingled(benchmark, "item_id").selectExpr("item_id", "posexplode_outer(shingles) AS (place, hash)")
-    held = items.groupBy("hash").agg((1 / F.count_distinct("item_id")).alias("weight"))
-    items.join(held, "hash").groupBy("item_id").agg(
+    # Items are told apart by text, so that repeated rows count once and an id may have several texts.
+    named = benchmark.selectExpr("sha2(text, 256) AS item_key", "item_id", "text")
+    items = _shingled(named.select("item_key", "text").distinct(), "item_key").selectExpr("item_key", "posexplode_outer(shingles) AS (place, hash)")
+    held = items.groupBy("hash").agg((1 / F.count_distinct("item_key")).alias("weight"))
+    items.join(held, "hash").groupBy("item_key").agg(
         F.sort_array(F.collect_list(F.struct("place", "hash", "weight"))).alias("item")
     ).write.parquet(f"{work}/items")
     weighted = spark.read.parquet(f"{work}/items")
-    placed = weighted.selectExpr("item_id", "size(item) AS length", "inline(item)").drop("weight")
+    placed = weighted.selectExpr("item_key", "size(item) AS length", "inline(item)").drop("weight")
 
     # No row is empty; the outer form only keeps the optimizer from hashing again to filter out empty ones.
     shingled = _shingled(docs, "doc_id")
     hits = shingled.selectExpr("doc_id", "posexplode_outer(shingles) AS (at, hash)").join(_sized(placed, broadcast_rows), "hash")
     # A window starts where the item would if the shared shingle stood at the same place in both.
-    starts = hits.selectExpr("doc_id AS hit_doc", "item_id", "length", "at - place AS start").distinct()
+    starts = hits.selectExpr("doc_id AS hit_doc", "item_key", "length", "at - place AS start").distinct()
     starts.write.parquet(f"{work}/windows")
     windows = spark.read.parquet(f"{work}/windows").groupBy("hit_doc").agg(
-        F.collect_list(F.struct("item_id", "start", "length")).alias("windows")
+        F.collect_list(F.struct("item_key", "start", "length")).alias("windows")
     )
     texts = docs.select("doc_id", "text").join(_sized(windows, broadcast_rows), F.col("doc_id") == F.col("hit_doc"))
     cut = (
         _shingled(texts, "doc_id", "windows")
         .selectExpr("doc_id", "shingles", "explode_outer(windows) AS w")
-        .selectExpr("doc_id", "w.item_id", "slice(shingles, greatest(w.start, 0) + 1, w.length + least(w.start, 0)) AS passage")
+        .selectExpr("doc_id", "w.item_key", "slice(shingles, greatest(w.start, 0) + 1, w.length + least(w.start, 0)) AS passage")
     )
     # Both steps are written out, so that the arrays and fingerprints are worked out once per window.
-    cut.join(weighted, "item_id").selectExpr(
+    cut.join(weighted, "item_key").selectExpr(
         "doc_id",
-        "item_id",
+        "item_key",
         "item",
         """transform(passage, h -> struct(h AS hash,
             coalesce(get(filter(item, s -> s.hash = h), 0).weight, 1D) AS weight)) AS passage""",
@@ -98,7 +101,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     pairs = spark.read.parquet(f"{work}/passages")
     unweighted = pairs.where("exists(item, s -> s.weight < 1)").selectExpr(
         "doc_id",
-        "item_id",
+        "item_key",
         "transform(item, s -> struct(s.place AS place, s.hash AS hash, 1D AS weight)) AS item",
         "transform(passage, s -> struct(s.hash AS hash, 1D AS weight)) AS passage",
     )
@@ -111,9 +114,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     total = "aggregate({0}, 0D, (a, s) -> a + s.weight)"
     common = "filter(passage, p -> exists(item, s -> s.hash = p.hash))"
     return (
-        near.selectExpr("doc_id", "item_id", f"{total.format(common)} AS common", f"{total.format('passage')} + {total.format('item')} AS both")
-        .selectExpr("doc_id", "item_id", "common / (both - common) AS similarity")
+        near.selectExpr("doc_id", "item_key", f"{total.format(common)} AS common", f"{total.format('passage')} + {total.format('item')} AS both")
+        .selectExpr("doc_id", "item_key", "common / (both - common) AS similarity")
         .where(F.col("similarity") >= similarity)
+        .groupBy("doc_id", "item_key")
+        .agg(F.max("similarity").alias("similarity"))
+        .join(named.select("item_key", "item_id").distinct(), "item_key")
         .groupBy("doc_id", "item_id")
         .agg(F.max("similarity").alias("similarity"))
     )
