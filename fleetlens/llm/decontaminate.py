@@ -61,8 +61,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     A shingle weighs less the more items have it; the share of common shingles by mere number counts if it
     is higher.  Case and punctuation don't matter.  Items and documents of fewer than five words, null ones
     included, never match.  A repeated item counts once, and one with several texts matches by any of them.
-    The benchmark's shingles and the windows are broadcast if they have at most ``broadcast_rows`` rows, else
-    joined by shuffle.
+    The benchmark's shingles are broadcast if they have at most ``broadcast_rows`` rows, else joined by shuffle.
     """
     spark, work = docs.sparkSession, shared_work_dir(docs.sparkSession, "decontaminate")
     # Items are told apart by text, so that repeated rows count once and an id may have several texts.
@@ -84,7 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     windows = spark.read.parquet(f"{work}/windows").groupBy("hit_doc").agg(
         F.collect_list(F.struct("item_key", "start", "length")).alias("windows")
     )
-    texts = docs.select("doc_id", "text").join(_sized(windows, broadcast_rows), F.col("doc_id") == F.col("hit_doc"))
+    texts = docs.select("doc_id", "text").join(windows, F.col("doc_id") == F.col("hit_doc"))
     cut = (
         _shingled(texts, "doc_id", "windows")
         .selectExpr("doc_id", "shingles", "explode_outer(windows) AS w")
