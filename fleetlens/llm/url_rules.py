@@ -45,7 +45,7 @@ def _tokens() -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.001, min_rows: int = 30, min_confidence: float = 0.95, max_tokens: int = 3
+    labelled: DataFrame, min_support: float = 0.001, min_rows: int = 30, min_confidence: float = 0.95
 ) -> DataFrame:
     """Token combinations that mean "block": (rule, tokens, confidence, support).
 
@@ -57,7 +57,7 @@ def mine_rules(
     )
     support = min(1.0, max(min_support, min_rows / max(1, baskets.count())))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent")[0] == BLOCKED).where(F.size("antecedent") <= max_tokens)
+    found = model.associationRules.where(F.col("consequent")[0] == BLOCKED)
     found = found.select(F.sort_array("antecedent").alias("tokens"), "confidence", "support").withColumn(
         "rule", F.array_join("tokens", " ")
     )
