@@ -158,4 +158,6 @@ def read_archives(archives: DataFrame, range_bytes: int = 32 << 20) -> DataFrame
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.col("size") - 1), F.lit(range_bytes).cast("long")))
     ranges = archives.where("size > 0").select("path", "size", starts.alias("start"))
     ranges = ranges.select("path", "start", F.least(F.col("start") + range_bytes, "size").alias("end"))
-    return ranges.repartition("path", "start").mapInArrow(_read, f"{RECORD}, payload binary")
+    # A given number of partitions, as Spark would merge so few bytes of ranges into one task.
+    tasks = ranges.count() or 1
+    return ranges.repartition(tasks, "path", "start").mapInArrow(_read, f"{RECORD}, payload binary")
