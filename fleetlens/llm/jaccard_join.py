@@ -269,7 +269,8 @@ def near_duplicate_groups(
         .select("doc_id", "cell", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"))
     )
     # Texts travel, not their sets of hashes, which are larger and don't compress.
-    cells = texts.join(dealt, "doc_id").groupBy("cell", "i", "j")
+    # Both sides are sorted by document at every size, so that the join's needs grow with the texts alone.
+    cells = texts.join(dealt.hint("merge"), "doc_id").groupBy("cell", "i", "j")
     stars = cells.applyInArrow(_stars(percent, shingle_words), "a long, b long")
     groups = connected_components(stars).withColumnRenamed("node", "head")
     classes = classes.join(groups, "head", "left").select("digest", F.coalesce("component", "head").alias("component_id"))
