@@ -10,6 +10,7 @@ from fleetlens.llm import (
     decontaminate,
     jaccard_join,
     packing,
+    periodic_runs,
     pii,
     quality,
     spans,
@@ -102,3 +103,25 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def conversation_windows(conversations: DataFrame) -> DataFrame:
     """Format conversations into windows of 2048 tokens, and describe each one as read back from them."""
     return chat.read_back(chat.format_conversations(conversations, vocabulary_path()))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Runs of words that each document repeats: their number and digest, the most repeated one, and what is left."""
+    # Runs are sorted by start, then period, so of equally often repeated ones the first counts.
+    best = """aggregate(runs, CAST(NULL AS struct<start: bigint, length: bigint, period: bigint>), (a, r) ->
+        CASE WHEN a IS NULL OR r.length * a.period > a.length * r.period THEN r ELSE a END)"""
+    listing = r"array_join(transform(runs, r -> concat(concat_ws(',', r.start, r.length, r.period), '\n')), '')"
+    return (
+        periodic_runs.find_runs(docs)
+        .selectExpr("*", f"{best} AS best")
+        .selectExpr(
+            "doc_id",
+            "CAST(size(runs) AS BIGINT) AS n_runs",
+            "best.start",
+            "best.length",
+            "best.period",
+            "1000 * best.length DIV best.period AS exponent_milli",
+            f"sha2({listing}, 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
