@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm import (
     chat,
+    collocations,
     credentials,
     decontaminate,
     jaccard_join,
+    language_id,
     packing,
     periodic_runs,
     pii,
@@ -125,3 +127,17 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
             "sha2(collapsed, 256) AS collapsed_sha256",
         )
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that hold together most firmly."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of every document from those labelled; a quarter of all, told by their id, teaches nothing."""
+    documents = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = "crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 4 = 2"
+    model = language_id.train(documents.where(f"NOT {held_out}"))
+    found = language_id.identify(documents, model)
+    return found.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score", "accepted")
