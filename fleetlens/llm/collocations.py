@@ -116,8 +116,8 @@ def _frequent(share: float):
 
 def _sorted_leaves(leaves: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct leaves in order, each with the sum of its totals."""
-    wide = leaves.astype(np.uint64)
-    order = np.lexsort((wide[2] << np.uint64(32) | wide[3], wide[0] << np.uint64(32) | wide[1]))
+    pair = lambda k: leaves[k].astype(np.uint64) << np.uint64(32) | leaves[k + 1]
+    order = np.lexsort((pair(2), pair(0)))
     leaves = leaves[:, order]
     first = np.flatnonzero(np.concatenate(([True], (leaves[:, 1:] != leaves[:, :-1]).any(axis=0))))
     return leaves[:, first], np.add.reduceat(totals[order], first)
@@ -163,16 +163,19 @@ def _subtree(min_count: int, split: np.ndarray):
 
     def run(group: pa.Table) -> pa.Table:
         lang = group.column("lang")[0].as_py()
-        names, leaves, totals = [], [], []
-        for own, codes, counts in zip(*(group.column(c).to_pylist() for c in ("words", "leaves", "totals"))):
-            own, counts = own.split(b"\n"), np.frombuffer(counts, dtype="<u4")
-            codes = np.frombuffer(codes, dtype=np.uint16 if len(codes) == 2 * DEPTH * len(counts) else np.uint32).reshape(DEPTH, -1)
-            leaves.append(np.where(codes > 0, codes + np.uint32(sum(map(len, names))), 0).astype(np.uint32))
-            names.append(own)
-            totals.append(counts.astype(np.int64))
-        found = pa.array([name for own in names for name in own], pa.large_binary()).dictionary_encode()
-        place = np.concatenate(([0], found.indices.to_numpy() + 1)).astype(np.uint32)
-        leaves, totals = _sorted_leaves(place[np.concatenate(leaves, axis=1)], np.concatenate(totals))
+        rows = group.select(["words", "leaves", "totals"])
+        names = [name for own in rows.column("words") for name in own.as_py().split(b"\n")]
+        found = pa.array(names, pa.large_binary()).dictionary_encode()
+        place = found.indices.to_numpy().astype(np.uint32) + np.uint32(1)
+        del names
+        totals = np.concatenate([np.frombuffer(own.as_buffer(), dtype="<u4") for own in rows.column("totals")]).astype(np.int64)
+        leaves, at, first = np.zeros((DEPTH, len(totals)), dtype=np.uint32), 0, 0
+        for own, codes, counts in zip(*rows.columns):
+            codes, size, n = codes.as_buffer(), own.as_py().count(b"\n") + 1, counts.as_buffer().size // 4
+            codes = np.frombuffer(codes, dtype=np.uint16 if codes.size == 2 * DEPTH * n else np.uint32).reshape(DEPTH, n)
+            leaves[:, at : at + n] = np.concatenate((np.zeros(1, dtype=np.uint32), place[first : first + size]))[codes]
+            at, first = at + n, first + size
+        leaves, totals = _sorted_leaves(leaves, totals)
         vocabulary = [None, *found.dictionary.to_pylist()]
         phrases, sizes, counts = [""], [0], [int(totals.sum())]
         spans = np.ones(leaves.shape[1], dtype=bool)
@@ -192,7 +195,7 @@ def _subtree(min_count: int, split: np.ndarray):
     return run
 
 
-def phrase_counts(docs: DataFrame, min_count: int = 30, group_bytes: int = 24 << 20) -> DataFrame:
+def phrase_counts(docs: DataFrame, min_count: int = 30, group_bytes: int = 12 << 20) -> DataFrame:
     """Every phrase of one to four words that a language has at least ``min_count`` times: (lang, phrase, size, n).
 
     ``docs`` needs a ``lang`` and a ``text``; other columns are ignored, repeated rows count each time.  A null
@@ -213,7 +216,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, group_bytes: int = 24 <<
     return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
 
 
-def collocations(docs: DataFrame, min_count: int = 30, swallowed_percent: int = 80, top: int = 2000, group_bytes: int = 24 << 20) -> DataFrame:
+def collocations(docs: DataFrame, min_count: int = 30, swallowed_percent: int = 80, top: int = 2000, group_bytes: int = 12 << 20) -> DataFrame:
     """Each language's ``top`` phrases of two to four words by how firmly they hold together.
 
     A phrase of count a is cut after its first words into parts of counts l and r, and scores
