@@ -29,7 +29,7 @@ BREAKS = np.zeros(256, dtype=bool)  # characters that end a piece of text
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 OUTSIDE = BREAKS.copy()
 OUTSIDE[[0x20, 0x09]] = True
-BLOCK_WORDS = 2_000_000  # words whose suffixes a task sorts at a time
+BLOCK_WORDS = 1_000_000  # words whose suffixes a task sorts at a time
 
 
 class _Block:
@@ -37,6 +37,7 @@ class _Block:
 
     def __init__(self, langs: list[str], parts: list[tuple]) -> None:
         lang, data, sizes, piece = (np.concatenate(column) for column in zip(*parts))
+        parts.clear()  # they take as much memory as the block
         ends = np.concatenate(([0], np.cumsum(sizes)))
         found = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
         self.langs, self.lang, self.words = langs, lang, found.dictionary
@@ -62,11 +63,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
             text = np.repeat(np.arange(len(own)), np.diff(firsts))
             piece = np.cumsum(BREAKS[data])[starts] + text + pieces  # never the same for words of two pieces
             pieces = int(piece[-1]) + 1
-            parts.append((np.array(own)[text], data[~OUTSIDE[data]], ends - starts, piece))
+            parts.append((np.array(own, dtype=np.int32)[text], data[~OUTSIDE[data]], ends - starts, piece))
             held += len(starts)
             if held >= BLOCK_WORDS:
                 yield _Block(list(langs), parts)
-                parts, held = [], 0
+                held = 0
     if parts:
         yield _Block(list(langs), parts)
 
