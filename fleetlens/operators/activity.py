@@ -159,6 +159,50 @@ def temp_statements(sessions: DataFrame) -> DataFrame:
     )
 
 
+def blocking_heads(sessions: DataFrame) -> DataFrame:
+    """Sessions that head blocking chains, with how many sessions wait behind them and for how long.
+
+    A session waits for another if one of its tasks names it as blocker; a head is waited for and waits for
+    none.  ``blocked_total`` counts the sessions behind a head through any number of others; one that waits
+    for two heads counts for both, and sessions that only wait in a circle have none.  Each round doubles the
+    length of the chains that are followed, so even a long chain takes few rounds.
+    """
+    other = F.col("blocking_session_id").isNotNull() & (F.col("blocking_session_id") != F.col("session_id"))
+    waits = _tasks(sessions.select(*SNAP, "session_id", "tasks")).where(other).groupBy(
+        *SNAP, "session_id", F.col("blocking_session_id").alias("blocker")
+    )
+    waits = waits.agg(F.max("wait_duration_ms").alias("wait_ms")).checkpoint()
+    steps = waits.drop("wait_ms")  # a session and one that it reaches in exactly 1, 2, 4, ... steps
+    waiting = steps.select(*SNAP, F.col("session_id").alias("blocker")).distinct()
+    found = steps.join(waiting, [*SNAP, "blocker"], "left_anti").withColumnRenamed("blocker", "head")
+    behind, count = found.checkpoint(), -1
+    while (now := behind.count()) > count:
+        count = now
+        further = steps.join(behind.withColumnRenamed("session_id", "blocker"), [*SNAP, "blocker"]).drop("blocker")
+        behind = behind.unionByName(further).distinct().checkpoint()
+        next_ = steps.select(*SNAP, F.col("session_id").alias("blocker"), F.col("blocker").alias("beyond"))
+        steps = steps.join(next_, [*SNAP, "blocker"]).select(*SNAP, "session_id", F.col("beyond").alias("blocker")).distinct().checkpoint()
+    direct = waits.select(*SNAP, "session_id", F.col("blocker").alias("head"), F.lit(True).alias("direct"))
+    longest = waits.groupBy(*SNAP, "session_id").agg(F.max("wait_ms").alias("wait_ms"))
+    names = sessions.groupBy(*SNAP, F.col("session_id").alias("head")).agg(
+        F.max("program_name").alias("program_name"), F.max("login_name").alias("login_name")
+    )
+    return (
+        behind.join(longest, [*SNAP, "session_id"])
+        .join(direct, [*SNAP, "session_id", "head"], "left")
+        .groupBy(*SNAP, "head")
+        .agg(
+            F.count("direct").alias("blocked_directly"),
+            F.count("*").alias("blocked_total"),
+            F.max("wait_ms").alias("longest_wait_ms"),
+        )
+        .join(names, [*SNAP, "head"], "left")
+        .select(
+            *SNAP, F.col("head").alias("session_id"), "program_name", "login_name", "blocked_directly", "blocked_total", "longest_wait_ms"
+        )
+    )
+
+
 def top_cached_statements(query_stats: DataFrame, sql_text: DataFrame, n: int = 10) -> DataFrame:
     """Per server and snapshot, the cached statements with the highest mean CPU.
 

@@ -7,7 +7,7 @@ inside one server and database.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import like_ci
@@ -123,3 +123,68 @@ def index_maintenance(
             F.when(frag < REORGANIZE_BELOW, F.lit("REORGANIZE")).otherwise(F.lit("REBUILD")).alias("action"),
         )
     )
+
+
+def file_latency(file_io_stats: DataFrame) -> DataFrame:
+    """Each database file's reads, writes and stalls between consecutive snapshots, with mean stalls in ms.
+
+    The counters run from the server's start.  If one of them is lower than before, the server restarted in
+    between and the snapshot's own values are the increases.  A file's first snapshot has no row; repeated
+    rows change nothing.
+    """
+    counters = {"reads": "num_of_reads", "writes": "num_of_writes", "read_stall_ms": "io_stall_read_ms", "write_stall_ms": "io_stall_write_ms"}
+    file = Window.partitionBy("server_id", "database_id", "file_id").orderBy("snapshot_ts")
+    restarted = " OR ".join(f"{now} < before.{now}" for now in counters.values())
+    mean = lambda stall, count: (F.col(stall) / F.nullif(F.col(count), F.lit(0))).cast("double")
+    return (
+        file_io_stats.withColumn("before", F.lag(F.struct("snapshot_ts", *counters.values())).over(file))
+        .where("before.snapshot_ts < snapshot_ts")  # a copy follows a row of the same time
+        .withColumn("restarted", F.expr(restarted))
+        .withColumns({name: F.expr(f"{now} - IF(restarted, 0, before.{now})") for name, now in counters.items()})
+        .select(
+            "server_id",
+            "database_id",
+            "file_id",
+            "snapshot_ts",
+            F.col("before.snapshot_ts").alias("previous_ts"),
+            "database_name",
+            "physical_name",
+            *counters,
+            mean("read_stall_ms", "reads").alias("avg_read_stall_ms"),
+            mean("write_stall_ms", "writes").alias("avg_write_stall_ms"),
+            "restarted",
+        )
+    )
+
+
+def size_forecast(file_io_stats: DataFrame, days: int = 90) -> DataFrame:
+    """Per database its size in MB, growth a day and expected size ``days`` after its newest snapshot.
+
+    A straight line is fitted to the summed size of all files by least squares, each snapshot counting
+    once.  A single snapshot gives neither growth nor forecast.
+    """
+    at = F.unix_micros("snapshot_ts") / 86_400e6
+    sizes = (
+        file_io_stats.groupBy(*DB, "snapshot_ts", "database_id", "file_id")
+        .agg(F.max("size").alias("size"))
+        .groupBy(*DB, "snapshot_ts")
+        .agg((F.sum("size") / 128).alias("mb"))
+        .withColumn("day", at)
+    )
+    return (
+        sizes.groupBy(*DB)
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.max_by("mb", "snapshot_ts").alias("current_mb"),
+            F.when(F.count("*") > 1, F.regr_slope("mb", "day")).alias("slope"),
+            (F.max("day") + days - F.avg("day")).alias("ahead"),
+            F.avg("mb").alias("mean_mb"),
+        )
+        .select(
+            *DB,
+            "snapshots",
+            "current_mb",
+            F.round("slope", 6).alias("growth_mb_per_day"),
+            (F.col("mean_mb") + F.col("slope") * F.col("ahead")).alias("forecast_mb"),
+        )
+    )

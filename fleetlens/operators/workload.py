@@ -432,6 +432,48 @@ def plan_regressions(
 # Fingerprint (query hash) statistics across an instance
 
 
+def regressed_queries(
+    qs: QueryStore, as_of: datetime, recent: timedelta = timedelta(days=1), history: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Queries that ran slower on average in the ``recent`` period than in the ``history`` before it.
+
+    Means are weighted by executions.  ``extra_ms`` is what the slowdown cost in the recent period, and
+    ``has_new_plan`` tells whether a plan ran that the history doesn't know.  Rows without a duration or
+    without their plan are left out.
+    """
+    end = F.lit(as_of - recent)
+    rows = runtime_rows(qs, as_of - recent - history).where(
+        (F.col("last_execution_time") > F.lit(as_of - recent - history))
+        & (F.col("last_execution_time") <= F.lit(as_of))
+        & F.col("avg_duration").isNotNull()
+    )
+    periods = {"recent": F.col("last_execution_time") > end, "history": F.col("last_execution_time") <= end}
+    plans = rows.groupBy(*K, "plan_id").agg(
+        *[F.sum(F.when(inside, F.col("count_executions"))).alias(f"{name}_executions") for name, inside in periods.items()],
+        *[F.sum(F.when(inside, weighted("avg_duration"))).alias(f"{name}_total") for name, inside in periods.items()],
+    )
+    is_new = (F.col("recent_executions") > 0) & (F.coalesce("history_executions", F.lit(0)) == 0)
+    queries = plans.join(_plans(qs).dropDuplicates([*K, "plan_id"]), [*K, "plan_id"]).groupBy(*K, "query_id").agg(
+        *[F.sum(c).alias(c) for c in plans.columns[-4:]], F.bool_or(is_new).alias("has_new_plan")
+    )
+    mean = lambda name: (F.col(f"{name}_total") / F.col(f"{name}_executions") / 1000).alias(f"{name}_mean_ms")
+    return (
+        queries.where("recent_executions > 0 AND history_executions > 0")
+        .select(*K, "query_id", "recent_executions", "history_executions", mean("recent"), mean("history"), "has_new_plan")
+        .where("recent_mean_ms > history_mean_ms")
+        .select(
+            *K,
+            "query_id",
+            "recent_executions",
+            "history_executions",
+            "recent_mean_ms",
+            "history_mean_ms",
+            ((F.col("recent_mean_ms") - F.col("history_mean_ms")) * F.col("recent_executions")).alias("extra_ms"),
+            "has_new_plan",
+        )
+    )
+
+
 def _clean_text(text: Column) -> Column:
     return F.trim(F.translate(text, "\r\n\t", "   "))
 

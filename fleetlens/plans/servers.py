@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import activity, backups, catalog, memory, storage, waits
 from fleetlens.plans.defaults import REPORT_AS_OF
-from fleetlens.sources.readers import read_table
+from fleetlens.sources.readers import read_table, shared_work_dir
+
+
+def _write(reports: dict[str, DataFrame], out: str) -> None:
+    """Write each report as a table of its name into the new folder ``out``."""
+    for name, rows in reports.items():
+        rows.write.parquet(f"{out}/{name}")
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -122,3 +128,52 @@ def temp_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def temp_statements(spark: SparkSession, root: str) -> DataFrame:
     return activity.temp_statements(read_table(spark, root, "sessions"))
+
+
+def restore_sequence(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return backups.restore_sequence(_backups(spark, root), as_of)
+
+
+def size_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return storage.size_forecast(read_table(spark, root, "file_io_stats"))
+
+
+def waiting_tasks_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the four activity reports to tables in ``out``, and return the heads of all blocking chains."""
+    reports = {
+        "waiting_tasks": waiting_tasks(spark, root),
+        "allocation_contention": allocation_contention(spark, root),
+        "temp_transactions": temp_transactions(spark, root),
+        "temp_statements": temp_statements(spark, root),
+    }
+    _write(reports, out or shared_work_dir(spark, "waiting_tasks_report"))
+    return activity.blocking_heads(read_table(spark, root, "sessions"))
+
+
+def memory_counters(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, out: str | None = None) -> DataFrame:
+    """Write the memory reports to tables in ``out``, and return one summary row per server and snapshot.
+
+    The normalized figures are written first; the other reports start from them.
+    """
+    out = out or shared_work_dir(spark, "memory_counters")
+    counters = _memory(spark, root)
+    _write({"normalized": memory.normalize_memory_counters(counters)}, out)
+    normalized = spark.read.parquet(f"{out}/normalized")
+    reports = {
+        "memory_tree": memory.memory_tree(memory.memory_nodes(normalized, counters)),
+        "page_life_health": memory.page_life_health(normalized),
+        "memory_config": memory.memory_config(counters, as_of),
+    }
+    _write(reports, out)
+    return memory.memory_summary(counters, normalized, spark.read.parquet(f"{out}/page_life_health"))
+
+
+def file_latency(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the storage reports to tables in ``out``, and return each file's latency between snapshots."""
+    reports = {
+        "file_io_latency": file_io_latency(spark, root),
+        "table_pages": table_pages(spark, root),
+        "index_maintenance": index_maintenance(spark, root),
+    }
+    _write(reports, out or shared_work_dir(spark, "file_latency"))
+    return storage.file_latency(read_table(spark, root, "file_io_stats"))

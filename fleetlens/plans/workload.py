@@ -100,6 +100,10 @@ def plan_regressions(spark: SparkSession, root: str, as_of: datetime = REPORT_AS
     return workload.plan_regressions(_store(spark, root, fact, as_of - timedelta(hours=48)), as_of)
 
 
+def regressed_queries(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, fact: str | None = None) -> DataFrame:
+    return workload.regressed_queries(_store(spark, root, fact, None), as_of)
+
+
 def fingerprint_stats(
     spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, days: int = 7, fact: str | None = None
 ) -> DataFrame:
