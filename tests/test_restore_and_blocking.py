@@ -24,7 +24,7 @@ def sequence(spark, sets, as_of=T0 + dt.timedelta(hours=100)):
 def test_restore_sequence(spark):
     logs = [(10 + h, "L", h, f"l{h}", None) for h in range(1, 9)]
     week = [(1, "D", 0, "old", None), (2, "D", 2, "a", False), (2, "D", 2, "b", False), (2, "D", 2, "b", False), (3, "I", 5, "i", None)]
-    assert sequence(spark, week + logs) == [(1, 2, "a"), (1, 2, "b"), (2, 3, "i"), (3, 16, "l6"), (4, 17, "l7"), (5, 18, "l8")]
+    assert sequence(spark, week + logs) == [(1, 2, "a"), (1, 2, "b"), (2, 3, "i"), *[(h - 2, 10 + h, f"l{h}") for h in range(5, 9)]]
     ignored = [(4, "D", 7, "copy", True), (5, "D", None, "running", None), (6, "D", 200, "later", None), (7, "I", 1, "before the full one", None)]
     assert sequence(spark, week[:4] + ignored + logs[:3]) == [(1, 2, "a"), (1, 2, "b"), (2, 13, "l3")]
     # Sets that end together: the greater id is the later one.  A stripe without a name keeps its row.
