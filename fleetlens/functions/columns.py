@@ -109,6 +109,17 @@ def ticks_to_time(snapshot_ts: str, ms_ticks: str, tick: str) -> Column:
     return F.timestamp_micros(F.unix_micros(F.col(snapshot_ts)) - lag_ms * 1000)
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(col) / 86_400_000_000).cast("int"))
+
+
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_seconds(F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * 86_400)
+
+
 def action(name: str) -> Column:
     """Value of one attached action of an extended event, NULL when absent."""
     return F.col("actions").getItem(name)

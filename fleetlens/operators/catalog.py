@@ -26,7 +26,7 @@ def latest_snapshot(catalog: DataFrame, as_of: datetime, snapshot_col: str = "sn
     """
     in_time = catalog.filter(F.col(snapshot_col) <= F.lit(as_of))
     newest = in_time.groupBy("server_id").agg(F.max(snapshot_col).alias(snapshot_col))
-    return in_time.join(newest, ["server_id", snapshot_col], "left_semi")
+    return in_time.join(newest, ["server_id", snapshot_col], "left_semi").select(*catalog.columns)
 
 
 def user_databases(latest: DataFrame) -> DataFrame:

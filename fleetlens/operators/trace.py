@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import like_ci
+from fleetlens.functions.columns import like_ci, utc_day
 from fleetlens.sources.schemas import TRACE_EVENTS
 
 TRACE_COLUMNS = [f.name for f in TRACE_EVENTS.fields]
@@ -96,7 +96,7 @@ def trace_report(trace: DataFrame, kind: str) -> DataFrame:
 
 def with_event_date(trace: DataFrame) -> DataFrame:
     """Trace rows with ``event_date``, the UTC day of start (NULL when start is NULL)."""
-    return trace.select(*TRACE_COLUMNS, F.to_date("start_time").alias("event_date"))
+    return trace.select(*TRACE_COLUMNS, utc_day("start_time").alias("event_date"))
 
 
 def distinct_events(trace: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def file_growth_summary(trace: DataFrame) -> DataFrame:
     report = TRACE_REPORTS["file_growth"]
     return (
         trace.filter(report.rule() & F.col("start_time").isNotNull())
-        .select("server_id", "database_name", "file_name", *report.extra(), F.to_date("start_time").alias("day"), "duration", "start_time")
+        .select("server_id", "database_name", "file_name", *report.extra(), utc_day("start_time").alias("day"), "duration", "start_time")
         .groupBy("server_id", "database_name", "file_name", "class_label", "day")
         .agg(
             F.count(F.lit(1)).alias("growth_events"),
@@ -170,7 +170,7 @@ def failed_logins(trace: DataFrame) -> DataFrame:
             F.lower(F.coalesce(named, F.col("login_name"))).alias("login"),
             "host_name",
             "application_name",
-            F.to_date("start_time").alias("day"),
+            utc_day("start_time").alias("day"),
             "start_time",
         )
         .groupBy("server_id", "login", "host_name", "application_name", "day")

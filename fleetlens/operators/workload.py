@@ -24,6 +24,8 @@ from fleetlens.functions.columns import (
     newest_per_key,
     round_half_away,
     top_k,
+    utc_day,
+    utc_midnight,
     weighted,
 )
 from fleetlens.operators.catalog import scope_to
@@ -751,7 +753,7 @@ def daily_consumption(qs: QueryStore, start: datetime, end: datetime, offset_min
     """
     usage = (
         _overlapping(qs, start, end)
-        .withColumn("day", F.to_date("last_execution_time"))
+        .withColumn("day", utc_day("last_execution_time"))
         .groupBy(*K, "day")
         .agg(F.sum("count_executions").alias("execution_count"), *_resource_totals())
     )
@@ -764,12 +766,12 @@ def daily_consumption(qs: QueryStore, start: datetime, end: datetime, offset_min
         qs.query_waits.groupBy(*K, "runtime_stats_interval_id")
         .agg(F.sum("total_query_wait_time_ms").alias("interval_wait_ms"))
         .join(intervals, [*K, "runtime_stats_interval_id"])
-        .withColumn("day", F.to_date("end_time"))
+        .withColumn("day", utc_day("end_time"))
         .groupBy(*K, "day")
         .agg(F.sum("interval_wait_ms").alias("total_wait_ms"))
     )
     shift = F.make_interval(mins=F.lit(offset_minutes))
-    bucket_start = F.col("day").cast("timestamp")
+    bucket_start = utc_midnight("day")
     return (
         usage.join(waits, [*K, "day"], "left")
         .select(
@@ -811,11 +813,6 @@ def pooled_waits(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
     )
     has_n = F.col("_n").isNotNull() & (F.col("_n") != 0)
 
-    def stable(c: Column) -> Column:
-        # Sums of ratios carry float noise that depends on the order of
-        # addition; settle it at 6 places so it cannot decide a half-way rounding.
-        return F.round(c, 6)
-
     return grouped.select(
         *K,
         "plan_id",
@@ -823,9 +820,9 @@ def pooled_waits(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
         "wait_category",
         "interval_start",
         "interval_end",
-        F.when(has_n, F.round(stable(F.col("_total") / F.col("_n")), 2)).alias("avg_wait_ms"),
-        F.when(has_n, F.round(stable(F.sqrt(F.col("_var_n") / F.col("_n"))), 2)).alias("stdev_wait_ms"),
-        F.when(has_n, F.round(stable(F.col("_n"))).cast("bigint")).alias("wait_count"),
+        F.when(has_n, F.round(F.col("_total") / F.col("_n"), 2)).alias("avg_wait_ms"),
+        F.when(has_n, F.round(F.sqrt(F.col("_var_n") / F.col("_n")), 2)).alias("stdev_wait_ms"),
+        F.when(has_n, F.round("_n").cast("bigint")).alias("wait_count"),
     )
 
 

@@ -63,7 +63,7 @@ def store_options(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF
 
 
 def database_sizes(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    return backups.database_sizes(_catalog(spark, root), _backups(spark, root), as_of)
+    return backups.database_sizes(_catalog(spark, root), _backups(spark, root), read_table(spark, root, "file_io_stats"), as_of)
 
 
 def wait_deltas(spark: SparkSession, root: str) -> DataFrame:

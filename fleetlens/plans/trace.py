@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import trace
 from fleetlens.plans.defaults import REPORT_AS_OF
-from fleetlens.sources.readers import read_table, shared_work_dir, stream_table
+from fleetlens.sources.readers import read_readable, read_table, shared_work_dir, stream_table, write_rejected_files
 from fleetlens.streaming import trace_history
 
 
@@ -93,42 +93,39 @@ def split_trace_rejects(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 def trace_history_load(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
     """First load of the trace history: every distinct event, by start day, as batch -1.
 
-    Rows that do not fit the history are written to a reject table beside it.
+    Rows that do not fit the history are written to the table ``<history>_rejects`` beside it, and export
+    files that cannot be read are listed in ``<history>_rejected_files``.
     Returns the stored history with its event date.
     """
-    work = shared_work_dir(spark, "trace_history")
-    path = history or f"{work}/history"
-    good, rejects = split_trace_rejects(_trace(spark, root))
-    rejects.write.mode("append").parquet(f"{work}/rejects")
+    path = (history or f"{shared_work_dir(spark, 'trace_history')}/history").rstrip("/")
+    events, files = read_readable(spark, root, "trace_events")
+    write_rejected_files(spark, files, f"{path}_rejected_files")
+    good, rejects = split_trace_rejects(events)
+    rejects.write.mode("append").parquet(f"{path}_rejects")
     trace_history.load_history(good, path)
     return trace_history.history_events(spark, path)
 
 
 def trace_history_increment(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
-    """Stream newly exported trace events into the history, then backfill late ones.
+    """Stream newly exported trace events into the history, late ones included.
 
     Runs the stream with an available-now trigger from its checkpoint, which
-    lies in the history's folder, so a later call goes on from there.  Then a
-    batch pass adds events the stream dropped as too late.  Returns the
-    resulting history.
+    lies in the history's folder: a later call reads only files exported since
+    and the stored days that their events belong to.  Returns the resulting history.
     """
     work = shared_work_dir(spark, "trace_history_increment")
     path = history or f"{work}/history"
     events = stream_table(spark, root, "trace_events")
     trace_history.ingest_history(events, path, trace_history.checkpoint_path(path)).awaitTermination()
-    trace_history.backfill(_trace(spark, root), path)
     return trace_history.history_events(spark, path)
 
 
 def trace_retention(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, days: int = 15) -> DataFrame:
     """Trace history rows inside the 15-day retention period, plus undated rows.
 
-    The exported rows are stored as a day-partitioned history, and retention
-    writes the retained part as a new version: old day partitions are pruned,
-    the boundary day is filtered, undated rows and repeats stay.
+    The exported rows are stored as a day-partitioned history; retention then publishes a version without
+    the old days, and only rewrites a day that the period's start cuts in two.
     """
-    work = shared_work_dir(spark, "trace_retention")
-    trace_history.write_history_table(_trace(spark, root), f"{work}/history")
-    cutoff = trace.retention_cutoff_day(as_of, days)
-    retained = trace_history.retain(spark, f"{work}/history", f"{work}/retained", cutoff)
-    return retained.select(*trace.TRACE_COLUMNS)
+    path = f"{shared_work_dir(spark, 'trace_retention')}/history"
+    trace_history.write_history_table(_trace(spark, root), path)
+    return trace_history.retain(spark, path, trace.retention_cutoff_day(as_of, days)).select(*trace.TRACE_COLUMNS)

@@ -13,23 +13,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import balance_by_day
+from fleetlens.functions.columns import balance_by_day, utc_day
 from fleetlens.operators import catalog, workload
 from fleetlens.operators.workload import QueryStore
 from fleetlens.plans.defaults import REPORT_AS_OF, REPORT_END, REPORT_START
-from fleetlens.sources.readers import read_table, shared_work_dir
+from fleetlens.sources.readers import read_readable, read_table, shared_work_dir, write_rejected_files
 from fleetlens.sources.schemas import RUNTIME_STATS
+from fleetlens.sources.versions import read_version, write_version
+
+
+STORE_TABLES = ("runtime_stats", "query_plans", "store_queries", "query_texts", "runtime_intervals", "query_waits")
 
 
 def load_query_store(spark: SparkSession, root: str) -> QueryStore:
-    return QueryStore(
-        runtime_stats=read_table(spark, root, "runtime_stats"),
-        query_plans=read_table(spark, root, "query_plans"),
-        store_queries=read_table(spark, root, "store_queries"),
-        query_texts=read_table(spark, root, "query_texts"),
-        runtime_intervals=read_table(spark, root, "runtime_intervals"),
-        query_waits=read_table(spark, root, "query_waits"),
-    )
+    return QueryStore(**{name: read_table(spark, root, name) for name in STORE_TABLES})
 
 
 def load_ingested_store(spark: SparkSession, root: str, fact: str, since: datetime | None = None) -> QueryStore:
@@ -40,7 +37,7 @@ def load_ingested_store(spark: SparkSession, root: str, fact: str, since: dateti
     partitions of intervals starting on or after that day are read, which is
     exact for reports that keep runtime rows by interval start.
     """
-    rows = spark.read.parquet(fact)
+    rows = read_version(spark, fact)
     if since is not None:
         rows = rows.filter(F.col("interval_day") >= F.lit(since.date()))
     runtime = rows.select(*RUNTIME_STATS.fieldNames())
@@ -163,10 +160,19 @@ def instance_top_queries(
     The per-database fingerprint statistics are written once to a table in
     the shared work folder; the ranking and both summaries read that table,
     so the runtime facts are scanned and shuffled once for all three.  The
-    workload and per-database summaries are written beside it.
+    workload and per-database summaries are written beside it.  Export files
+    that cannot be read are left out and listed in the table ``rejected_files``;
+    the databases of all other files are reported.
     """
     work = shared_work_dir(spark, "instance_top_queries")
-    fingerprint_stats(spark, root, as_of, days).write.parquet(f"{work}/fingerprint_stats")
+    tables, rejects = {}, []
+    for name in (*STORE_TABLES[:-1], "database_catalog"):
+        tables[name], faults = read_readable(spark, root, name)
+        rejects += faults
+    write_rejected_files(spark, rejects, f"{work}/rejected_files")
+    databases = catalog.eligible_databases(tables.pop("database_catalog"), as_of)
+    store = QueryStore(**tables, query_waits=read_table(spark, root, "query_waits"))
+    workload.fingerprint_stats(store, databases, as_of, days).write.parquet(f"{work}/fingerprint_stats")
     stats = spark.read.parquet(f"{work}/fingerprint_stats")
     workload.workload_summary(stats).write.parquet(f"{work}/workload_summary")
     workload.database_activity(stats).write.parquet(f"{work}/database_activity")
@@ -212,26 +218,15 @@ def workload_share(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
 def query_store_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the exported query-store tables into one de-duplicated runtime fact table.
 
-    The fact is written partitioned by the UTC day of interval start into a
-    folder that must not exist yet (a fresh one in the shared work area by
-    default); refreshing means ingesting into a new folder and pointing
-    readers at it, so no existing file is ever replaced.  Returns the
-    written table.
+    The fact is partitioned by the UTC day of interval start.  It lies at ``out`` (a fresh folder in the
+    shared work area by default) as a versioned table: ingesting into the same place again publishes a new
+    version that replaces the old rows, and readers see one or the other.  Returns the written table.
     """
     target = out or f"{shared_work_dir(spark, 'query_store_ingest')}/runtime_fact"
-    fact = workload.runtime_fact(load_query_store(spark, root))
-    write_day_partitioned(fact, target)
-    return spark.read.parquet(target).drop("interval_day")
-
-
-def write_day_partitioned(fact: DataFrame, target: str) -> None:
-    (
-        balance_by_day(fact.withColumn("interval_day", F.to_date("interval_start")), "interval_day")
-        .sortWithinPartitions("server_id", "database_name", "runtime_stats_id")
-        .write.mode("errorifexists")
-        .partitionBy("interval_day")
-        .parquet(target)
-    )
+    fact = workload.runtime_fact(load_query_store(spark, root)).withColumn("interval_day", utc_day("interval_start"))
+    rows = balance_by_day(fact, "interval_day").sortWithinPartitions("server_id", "database_name", "runtime_stats_id")
+    write_version(rows, target, "interval_day")
+    return read_version(spark, target).drop("interval_day")
 
 
 __all__ = [

@@ -57,7 +57,7 @@ def blocking_analysis(spark: SparkSession, root: str) -> DataFrame:
         stream_table(spark, root, "xevents"), f"{work}/pairs", f"{work}/checkpoint", available_now=True
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/pairs").drop("event_date").orderBy(F.col("event_time").desc())
+    return capture.captured_pairs(spark, f"{work}/pairs").drop("event_date").orderBy(F.col("event_time").desc())
 
 
 def event_capture(spark: SparkSession, root: str) -> DataFrame:

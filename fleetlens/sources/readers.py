@@ -4,15 +4,19 @@ A table lives at ``<root>/<name>.parquet``: either one file or a folder of
 part files, as written by Spark.  Every read uses the declared schema from
 :mod:`fleetlens.sources.schemas`.  An unreadable export file, or one whose
 columns have other types, stops the read with an error that names the file: no
-report is made from part of its data.
+report is made from part of its data.  Jobs that go on without such files find
+them first (:func:`read_readable`) and list them in a table.
 """
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlens.sources.schemas import TABLES
 
@@ -26,6 +30,49 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def _fault(spark: SparkSession, files: list[str], schema: StructType) -> str | None:
+    """Why the files can't be read with ``schema``; None if they can.
+
+    Spark reads the footers of all files in parallel and merges their columns.
+    """
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(*files).schema
+    except Exception as error:  # whatever is wrong with a file, the others are still to be read
+        return str(error).split("\n")[0]
+    types = {f.name: f.dataType for f in found.fields}
+    wrong = [f"{f.name} is {types[f.name].simpleString()}, not {f.dataType.simpleString()}" for f in schema.fields if types.get(f.name, f.dataType) != f.dataType]
+    return "; ".join(wrong) or None
+
+
+def read_readable(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, list[tuple[str, str, str]]]:
+    """One exported table without its unreadable files, and those as (table, path, reason).
+
+    A file is left out whole if it is no complete Parquet file or a column has another type; columns that it
+    lacks are NULL.  All files are checked at once; only if that fails are they halved until the faulty ones are
+    found, so a sound export costs one pass over the footers.
+    """
+    files = sorted(unquote(file) for file in read_table(spark, root, name).inputFiles())
+    good, rejects, todo = [], [], [files] if files else []
+    while todo:
+        part = todo.pop()
+        fault = _fault(spark, part, TABLES[name])
+        if fault is None:
+            good += part
+        elif len(part) == 1:
+            rejects.append((name, part[0], fault))
+            logging.getLogger(__name__).warning("skipped %s: %s", part[0], fault)
+        else:
+            todo += [part[: len(part) // 2], part[len(part) // 2 :]]
+    if not rejects:
+        return read_table(spark, root, name), []
+    return spark.read.schema(TABLES[name]).parquet(*good) if good else spark.createDataFrame([], TABLES[name]), sorted(rejects)
+
+
+def write_rejected_files(spark: SparkSession, rejects: list[tuple[str, str, str]], path: str) -> None:
+    """Write the unreadable files found by :func:`read_readable` to a table of table_name, path and reason."""
+    spark.createDataFrame(rejects, "table_name string, path string, reason string").coalesce(1).write.mode("append").parquet(path)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -16,11 +16,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.columns import balance_by_day, spread_by_day
-from fleetlens.operators.xevents import blocked_events, blocking_pairs, route_events
-from fleetlens.sources.readers import any_path_matches, batch_marker, mark_batch_committed
+from fleetlens.functions.columns import balance_by_day, spread_by_day, utc_day
+from fleetlens.operators.xevents import CAPTURE_COLUMNS, blocked_events, blocking_pairs, route_events
+from fleetlens.sources.readers import any_path_matches, batch_marker, mark_batch_committed, path_exists
+from fleetlens.sources.schemas import XEVENTS
 
 CAPTURE_PARTITIONS = ("route", "event_date", "attempt")
 # Tasks that write one day of a blocking micro-batch: the streaming file sink
@@ -33,7 +35,7 @@ def write_routes(batch: DataFrame, type_map: DataFrame, path: str, batch_id: int
     if any_path_matches(spark, batch_marker(path, f"{batch_id}-*")):
         return
     attempt = f"{batch_id}-{uuid.uuid4().hex}"
-    routed = route_events(batch, type_map).withColumn("event_date", F.to_date("event_time"))
+    routed = route_events(batch, type_map).withColumn("event_date", utc_day("event_time"))
     # Writers sized to each day's rows: a batch read by many tasks would
     # otherwise write one small file per task into every route and day.
     (
@@ -49,9 +51,13 @@ def write_routes(batch: DataFrame, type_map: DataFrame, path: str, batch_id: int
 
 def captured_events(spark: SparkSession, path: str) -> DataFrame:
     """The routed events at ``path``, each batch once; attempts without a marker are left out."""
+    events = {f.name: f for f in XEVENTS.fields}
+    schema = T.StructType([events[c] for c in CAPTURE_COLUMNS]).add("route", "string").add("event_date", "date").add("attempt", "string")
+    if not any_path_matches(spark, batch_marker(path, "*")):
+        return spark.createDataFrame([], schema)
     markers = spark.read.format("binaryFile").load(batch_marker(path, "*")).select("path")
     finished = markers.select(F.regexp_extract("path", "batch_id=([^/]+)$", 1).alias("attempt"))
-    return spark.read.parquet(path).join(finished, "attempt", "left_semi")
+    return spark.read.schema(schema).parquet(path).join(finished, "attempt", "left_semi")
 
 
 def capture(
@@ -78,6 +84,17 @@ def capture(
     return writer.start()
 
 
+def _pairs(events: DataFrame, min_us: int = 5_000_000) -> DataFrame:
+    pairs = blocking_pairs(blocked_events(events, min_us).withColumn("event_name", F.lit("blocked_process_report")))
+    return pairs.withColumn("event_date", utc_day("event_time"))
+
+
+def captured_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The blocking pairs written to ``path``; none if nothing has been captured yet."""
+    schema = _pairs(spark.createDataFrame([], XEVENTS)).schema
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def capture_blocking(
     stream: DataFrame, path: str, checkpoint: str, min_us: int = 5_000_000, available_now: bool = False
 ) -> StreamingQuery:
@@ -85,9 +102,8 @@ def capture_blocking(
 
     Written by the checkpointed Parquet file sink, partitioned by event day.
     """
-    pairs = blocking_pairs(blocked_events(stream, min_us).withColumn("event_name", F.lit("blocked_process_report")))
     writer = (
-        spread_by_day(pairs.withColumn("event_date", F.to_date("event_time")), "event_date", SPREAD)
+        spread_by_day(_pairs(stream, min_us), "event_date", SPREAD)
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)

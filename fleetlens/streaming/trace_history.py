@@ -1,27 +1,28 @@
-"""Incremental trace history: a checkpointed stream with a batch backfill.
+"""Incremental trace history, fed by a checkpointed stream.
 
 The history table is a folder of Parquet files partitioned by
 ``event_date`` and ``batch_id``.  Each micro-batch is appended by
 ``foreachBatch`` into its own ``batch_id`` partitions and then marked as
 committed, so a batch replayed after a failure is skipped instead of adding
-rows twice; nothing is ever removed.  Exact de-duplication against the stored
-history makes tied and late events safe; events arriving later than the
-stream's lateness allowance are dropped by the stream's state and picked up
-by :func:`backfill`.
+rows twice; nothing is ever removed.  The checkpoint records the files taken in,
+and comparing a batch with the stored days its events belong to makes tied,
+repeated and late events safe.
 """
 
 from __future__ import annotations
 
 import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.columns import balance_by_day
+from fleetlens.functions.columns import balance_by_day, utc_day
 from fleetlens.operators.trace import TRACE_COLUMNS, distinct_events, new_events, with_event_date
 from fleetlens.sources.readers import batch_marker, mark_batch_committed, path_exists
 from fleetlens.sources.schemas import TRACE_EVENTS
+from fleetlens.sources.versions import drop_days, read_version, write_version
 
 HISTORY_PARTITIONS = ("event_date", "batch_id")
 
@@ -48,10 +49,8 @@ def write_batch(events: DataFrame, path: str, batch_id: int) -> None:
     """
     spark = events.sparkSession
     if path_exists(spark, batch_marker(path, batch_id)):
-        # The stream's state only commits with a batch whose rows have been read.
-        events.write.format("noop").mode("overwrite").save()
         return
-    dates = [r[0] for r in events.select(F.to_date("start_time")).distinct().collect()]
+    dates = [r[0] for r in events.select(utc_day("start_time")).distinct().collect()]
     fresh = distinct_events(events.select(*TRACE_COLUMNS))
     # The batch's own partition is compared too: after a commit cut short,
     # a replay adds only the rows still missing.
@@ -77,19 +76,16 @@ def ingest_history(
     stream: DataFrame,
     path: str,
     checkpoint: str,
-    lateness: str = "1 hour",
     available_now: bool = True,
     trigger_interval: str = "1 hour",
 ) -> StreamingQuery:
     """Start the incremental append of newly exported trace events into the history.
 
-    Within the lateness allowance the stream de-duplicates in its own state;
-    the checkpoint makes a restart resume without losing or repeating batches.
+    The checkpoint records the files taken in, so a run reads only new ones.  Each micro-batch is compared
+    with the stored days that its events belong to, whatever their age: late events are added, and events
+    exported before are not added again.
     """
-    deduped = stream.withColumn("start_time", F.col("start_time").cast("timestamp")).withWatermark(
-        "start_time", lateness
-    ).dropDuplicatesWithinWatermark(TRACE_COLUMNS)
-    writer = deduped.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, path, batch_id)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, path, batch_id)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
@@ -115,29 +111,22 @@ def history_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_history_table(trace: DataFrame, path: str) -> None:
-    """Store trace rows as they are (repeats kept) as a table partitioned by start day."""
-    (
-        balance_by_day(with_event_date(trace.select(*TRACE_COLUMNS)), "event_date")
-        .sortWithinPartitions("server_id", "start_time")
-        .write.partitionBy("event_date")
-        .parquet(path)
+    """Store trace rows as they are (repeats kept) as a versioned table partitioned by start day."""
+    write_version(
+        balance_by_day(with_event_date(trace.select(*TRACE_COLUMNS)), "event_date").sortWithinPartitions("server_id", "start_time"),
+        path,
+        "event_date",
     )
 
 
-def retain(spark: SparkSession, path: str, out: str, cutoff) -> DataFrame:
-    """Write the retained part of the day-partitioned table at ``path`` as a new version at ``out``.
+def retain(spark: SparkSession, path: str, cutoff: datetime) -> DataFrame:
+    """Drop rows that started before ``cutoff`` from the versioned table at ``path``; undated rows stay.
 
-    Whole day partitions before the cutoff's day are never read (partition
-    pruning drops them); the boundary day is filtered row by row; undated
-    rows stay.  The new version becomes visible only when Spark commits the
-    job, so readers switch from ``path`` to ``out`` atomically, and the
-    source folder is never edited.
+    Older days leave the table without being read.  Only the cutoff's own day is rewritten, and only if the
+    cutoff isn't its UTC midnight.  Returns the new version.
     """
-    cutoff_day = cutoff.date() if hasattr(cutoff, "date") else cutoff
-    history = spark.read.parquet(path)
-    kept = history.filter(
-        F.col("event_date").isNull()
-        | ((F.col("event_date") >= F.lit(cutoff_day)) & (F.col("start_time") >= F.lit(cutoff)))
-    )
-    kept.write.partitionBy("event_date").parquet(out)
-    return spark.read.parquet(out)
+    cutoff = cutoff.astimezone(timezone.utc)
+    whole = cutoff == cutoff.replace(hour=0, minute=0, second=0, microsecond=0)
+    rest = None if whole else lambda rows: rows.where(F.col("start_time") >= F.lit(cutoff))
+    drop_days(spark, path, "event_date", cutoff.date().isoformat(), rest)
+    return read_version(spark, path)

@@ -46,8 +46,10 @@ def test_fact_read_prunes_day_partitions(spark, fact):
     assert "row_number()" not in plan.split("== Initial Plan ==")[0]
 
 
-def test_ingest_refuses_a_folder_that_holds_a_fact(spark, fact):
-    # Refreshing means ingesting into a new folder; existing files are never replaced.
-    with pytest.raises(Exception, match="already exists"):
-        workload.query_store_ingest(spark, data_dir("sf0.01"), out=fact)
-    assert spark.read.parquet(fact).count() > 0
+def test_ingesting_again_replaces_the_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="fact-"), "runtime_fact")
+    first = workload.query_store_ingest(spark, data_dir("sf0.001"), out=path)
+    n = first.count()
+    again = workload.query_store_ingest(spark, data_dir("sf0.001"), out=path)
+    assert first.count() == again.count() == n > 0  # the first version can still be read
+    assert again.exceptAll(first).isEmpty()
