@@ -213,7 +213,8 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, group_bytes: int = 12 <<
     split = prefixes.where(F.col("prefix").isNotNull() & (F.col("n") >= share * F.col("all"))).select("prefix").collect()
     split = np.array([row.prefix for row in split], dtype=np.int64).view(np.uint64)
     dealt = texts.mapInArrow(_dealt(groups, split), "part long, lang string, words binary, leaves binary, totals binary")
-    found = dealt.groupBy("part", "lang").applyInArrow(_subtree(min_count, split), "lang string, phrase string, size int, n long")
+    # One task for about one group, however large the input.
+    found = dealt.repartition(groups, "part", "lang").groupBy("part", "lang").applyInArrow(_subtree(min_count, split), "lang string, phrase string, size int, n long")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("size") == 0))
 
 
