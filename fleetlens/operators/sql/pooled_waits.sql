@@ -13,8 +13,8 @@ WITH pooled AS (
   GROUP BY ALL),
 pooled_waits AS (
   SELECT server_id, database_name, plan_id, runtime_stats_interval_id, wait_category, interval_start, interval_end,
-         CASE WHEN n <> 0 THEN CAST(round(CAST(tot / n AS DECIMAL(38,6)), 2) AS DOUBLE) END AS avg_wait_ms,
-         CASE WHEN n <> 0 THEN CAST(round(CAST(sqrt(vn / n) AS DECIMAL(38,6)), 2) AS DOUBLE) END AS stdev_wait_ms,
-         CASE WHEN n <> 0 THEN CAST(round(CAST(n AS DECIMAL(38,6))) AS BIGINT) END AS wait_count
+         CASE WHEN n <> 0 THEN CAST(round(CAST(tot / n AS DECIMAL(38,9)), 2) AS DOUBLE) END AS avg_wait_ms,
+         CASE WHEN n <> 0 THEN CAST(round(CAST(sqrt(vn / n) AS DECIMAL(38,9)), 2) AS DOUBLE) END AS stdev_wait_ms,
+         CASE WHEN n <> 0 THEN CAST(round(CAST(n AS DECIMAL(38,9))) AS BIGINT) END AS wait_count
   FROM pooled)
 SELECT * FROM pooled_waits

@@ -813,6 +813,11 @@ def pooled_waits(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
     )
     has_n = F.col("_n").isNotNull() & (F.col("_n") != 0)
 
+    def settled(c: Column) -> Column:
+        # The last binary digits of a sum depend on the order of addition; without them, a half-way value
+        # always rounds the same way.
+        return F.round(c, 9)
+
     return grouped.select(
         *K,
         "plan_id",
@@ -820,9 +825,9 @@ def pooled_waits(qs: QueryStore, start: datetime, end: datetime) -> DataFrame:
         "wait_category",
         "interval_start",
         "interval_end",
-        F.when(has_n, F.round(F.col("_total") / F.col("_n"), 2)).alias("avg_wait_ms"),
-        F.when(has_n, F.round(F.sqrt(F.col("_var_n") / F.col("_n")), 2)).alias("stdev_wait_ms"),
-        F.when(has_n, F.round("_n").cast("bigint")).alias("wait_count"),
+        F.when(has_n, F.round(settled(F.col("_total") / F.col("_n")), 2)).alias("avg_wait_ms"),
+        F.when(has_n, F.round(settled(F.sqrt(F.col("_var_n") / F.col("_n"))), 2)).alias("stdev_wait_ms"),
+        F.when(has_n, F.round(settled(F.col("_n"))).cast("bigint")).alias("wait_count"),
     )
 
 
