@@ -29,7 +29,7 @@ BREAKS = np.zeros(256, dtype=bool)  # characters that end a piece of text
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 OUTSIDE = BREAKS.copy()
 OUTSIDE[[0x20, 0x09]] = True
-BLOCK_WORDS = 1_000_000  # words whose suffixes a task sorts at a time
+BLOCK_WORDS = 500_000  # words whose suffixes a task sorts at a time
 
 
 class _Block:
