@@ -137,6 +137,19 @@ def is_document(c: str, root: str) -> Column:
     return whole & ~F.col(c).rlike(rf"(?s)</{root}\s*>.*</{root}\s*>")
 
 
+def enclosed_xml(c: Column | str) -> Column:
+    """An XML document inside an outer element ``_in``, for ``xpath``; NULL unless the text is one well-formed document.
+
+    ``xpath`` stops the job on malformed text, which ``from_xml`` only marks.  ``from_xml`` ignores what follows
+    the root element, so the document is checked inside the outer element, where such a rest shows.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    outer = F.concat(F.lit("<_in>"), F.regexp_replace(text, r"(?s)^\s*<\?xml\s.*?\?>", ""), F.lit("</_in>"))
+    sound = F.from_xml(outer, "_corrupt_record string, _other string").getField("_corrupt_record").isNull()
+    alone = F.xpath_boolean(outer, F.lit("count(/_in/*) = 1 and not(/_in/text()[normalize-space()])"))
+    return F.when(sound, F.when(alone, outer))
+
+
 def spread_by_day(df: DataFrame, day: str, spread: int = 16) -> DataFrame:
     """Repartition rows for a day-partitioned write, spreading each day over ``spread`` tasks.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.columns import action, is_document
+from fleetlens.functions.columns import action, enclosed_xml, is_document
 
 CONTEXT_ACTIONS = ("session_id", "client_app_name", "client_hostname", "username")
 EVENT_COLUMNS = ("server_id", "event_name", "event_time", "database_name", "duration")
@@ -219,6 +219,77 @@ def blocking_pairs(reports: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Deadlock graphs
+
+
+def deadlock_graphs(events: DataFrame) -> DataFrame:
+    """Every deadlock report with the figures of its graph; works on a batch and on a stream.
+
+    ``objects`` lists the distinct objects fought over, in order; it is '' if the graph names none, and NULL if
+    the payload is missing or no XML document with the root ``deadlock``.  Waits that aren't whole numbers don't count.
+    """
+    graphs = events.filter(deadlock_rule()).withColumn("_graph", enclosed_xml("payload"))
+    within = lambda path: F.xpath("_graph", F.lit(f"/_in/deadlock/{path}"))
+    names = F.array_sort(F.array_distinct(F.filter(within("resource-list/*/@objectname"), lambda name: name != "")))
+    waits = F.filter(within("process-list/process/@waittime"), lambda wait: wait.rlike(r"^[+-]?\d+$"))
+    return graphs.select(
+        "server_id",
+        "event_time",
+        "payload",
+        F.when(F.xpath_boolean("_graph", F.lit("/_in/deadlock")), F.array_join(names, ", ")).alias("objects"),
+        F.xpath_long("_graph", F.lit("count(/_in/deadlock/victim-list/victimProcess)")).alias("victims"),
+        F.array_max(F.transform(waits, lambda wait: wait.try_cast("bigint"))).alias("longest_wait_ms"),
+    )
+
+
+DEADLOCK_SESSIONS = """
+    `victim-list` array<struct<victimProcess: array<struct<_id: string>>>>,
+    `process-list` array<struct<process: array<struct<_id: string, _spid: string, _waittime: string, inputbuf: array<string>>>>>
+"""
+
+
+def deadlock_sessions(graphs: DataFrame) -> DataFrame:
+    """One row per session of each graph of :func:`deadlock_graphs`, with its statement and whether it was a victim."""
+    parsed = graphs.where("objects IS NOT NULL").select(
+        "server_id", "event_time", "objects", F.from_xml("payload", DEADLOCK_SESSIONS, XML_OPTIONS).alias("graph")
+    )
+    return parsed.selectExpr(
+        "server_id",
+        "event_time",
+        "objects",
+        "flatten(transform(graph.`victim-list`, v -> coalesce(v.victimProcess._id, array()))) AS victims",
+        "explode(flatten(transform(graph.`process-list`, p -> coalesce(p.process, array())))) AS process",
+    ).selectExpr(
+        "server_id",
+        "event_time",
+        "objects",
+        "try_cast(process._spid AS int) AS session_id",
+        "coalesce(array_contains(victims, process._id), false) AS is_victim",
+        "try_cast(process._waittime AS bigint) AS wait_ms",
+        "get(process.inputbuf, 0) AS statement",
+    )
+
+
+def recurring_deadlocks(graphs: DataFrame) -> DataFrame:
+    """Per server and set of objects: how often they deadlocked, the victims, the longest wait and the time span.
+
+    Takes the rows of :func:`deadlock_graphs`; a report exported several times counts once.
+    """
+    return (
+        graphs.where("objects IS NOT NULL")
+        .dropDuplicates(["server_id", "event_time", "payload"])
+        .groupBy("server_id", "objects")
+        .agg(
+            F.count(F.lit(1)).alias("deadlocks"),
+            F.sum("victims").alias("victims"),
+            F.max("longest_wait_ms").alias("longest_wait_ms"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Capture routes
 

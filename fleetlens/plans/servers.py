@@ -134,6 +134,17 @@ def restore_sequence(spark: SparkSession, root: str, as_of: datetime = REPORT_AS
     return backups.restore_sequence(_backups(spark, root), as_of)
 
 
+def expired_backups(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Old files among those that the backup history names."""
+    return backups.expired_backups(backups.backup_files(_backups(spark, root)), as_of)
+
+
+def recovery_check(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, out: str | None = None) -> DataFrame:
+    """Write the old backup files to a table in ``out``, and return how far databases could be restored without them."""
+    _write({"expired_backups": expired_backups(spark, root, as_of)}, out or shared_work_dir(spark, "recovery_check"))
+    return backups.recovery_check(_backups(spark, root), as_of)
+
+
 def size_forecast(spark: SparkSession, root: str) -> DataFrame:
     return storage.size_forecast(read_table(spark, root, "file_io_stats"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import balance_by_day, utc_day
-from fleetlens.operators import catalog, workload
+from fleetlens.operators import advice, catalog, workload
 from fleetlens.operators.workload import QueryStore
 from fleetlens.plans.defaults import REPORT_AS_OF, REPORT_END, REPORT_START
 from fleetlens.sources.readers import read_readable, read_table, shared_work_dir, write_rejected_files
@@ -215,6 +215,14 @@ def workload_share(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_O
     return workload.workload_share(_store(spark, root, fact, as_of - timedelta(days=1)), databases, as_of)
 
 
+def missing_indexes(spark: SparkSession, root: str) -> DataFrame:
+    return advice.missing_indexes(read_table(spark, root, "runtime_stats"), read_table(spark, root, "query_plans"))
+
+
+def module_impact(spark: SparkSession, root: str) -> DataFrame:
+    return advice.module_impact(*[read_table(spark, root, name) for name in ("index_partitions", "store_queries", "query_texts")])
+
+
 def query_store_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the exported query-store tables into one de-duplicated runtime fact table.
 
@@ -252,5 +260,7 @@ __all__ = [
     "pooled_waits",
     "top_consumers",
     "workload_share",
+    "missing_indexes",
+    "module_impact",
     "query_store_ingest",
 ]

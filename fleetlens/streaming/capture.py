@@ -13,6 +13,7 @@ the trace history.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.columns import balance_by_day, spread_by_day, utc_day
-from fleetlens.operators.xevents import CAPTURE_COLUMNS, blocked_events, blocking_pairs, route_events
+from fleetlens.operators.xevents import CAPTURE_COLUMNS, blocked_events, blocking_pairs, deadlock_graphs, route_events
 from fleetlens.sources.readers import any_path_matches, batch_marker, mark_batch_committed, path_exists
 from fleetlens.sources.schemas import XEVENTS
 
@@ -89,21 +90,30 @@ def _pairs(events: DataFrame, min_us: int = 5_000_000) -> DataFrame:
     return pairs.withColumn("event_date", utc_day("event_time"))
 
 
+def _graphs(events: DataFrame) -> DataFrame:
+    return deadlock_graphs(events).withColumn("event_date", utc_day("event_time"))
+
+
+def _captured(spark: SparkSession, path: str, rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table that a stream of ``rows`` has written to ``path``; empty if nothing has been captured yet."""
+    schema = rows(spark.createDataFrame([], XEVENTS)).schema
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def captured_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The blocking pairs written to ``path``; none if nothing has been captured yet."""
-    schema = _pairs(spark.createDataFrame([], XEVENTS)).schema
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return _captured(spark, path, _pairs)
 
 
-def capture_blocking(
-    stream: DataFrame, path: str, checkpoint: str, min_us: int = 5_000_000, available_now: bool = False
-) -> StreamingQuery:
-    """Stateless stream: blocked-process reports of at least ``min_us`` turned into pairs.
+def captured_graphs(spark: SparkSession, path: str) -> DataFrame:
+    """The deadlock graphs written to ``path``; none if nothing has been captured yet."""
+    return _captured(spark, path, _graphs)
 
-    Written by the checkpointed Parquet file sink, partitioned by event day.
-    """
+
+def _to_files(rows: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write a stateless stream by the checkpointed Parquet file sink, partitioned by event day."""
     writer = (
-        spread_by_day(_pairs(stream, min_us), "event_date", SPREAD)
+        spread_by_day(rows, "event_date", SPREAD)
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -111,3 +121,18 @@ def capture_blocking(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def capture_blocking(
+    stream: DataFrame, path: str, checkpoint: str, min_us: int = 5_000_000, available_now: bool = False
+) -> StreamingQuery:
+    """Stateless stream: blocked-process reports of at least ``min_us`` turned into pairs."""
+    return _to_files(_pairs(stream, min_us), path, checkpoint, available_now)
+
+
+def capture_deadlocks(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Stateless stream: every deadlock report with the figures of its graph.
+
+    A restart with the same ``checkpoint`` goes on where the last run stopped, with no report lost or written twice.
+    """
+    return _to_files(_graphs(stream), path, checkpoint, available_now)
