@@ -1,7 +1,8 @@
 """Benchmark decontamination: find passages of documents that repeat benchmark items.
 
 Windows as long as an item, placed where a document shares a word shingle with it, get a SimHash
-fingerprint.  The fingerprints are split into one block more than the Hamming radius; a window within
+fingerprint.  Where words were added to the copy or left out, the shingles before and after them place the item
+differently, and further windows reach from the one place to the other.  The fingerprints are split into one block more than the Hamming radius; a window within
 the radius of its item agrees with it in at least one block, so comparing blocks loses none of them.
 Each candidate is then checked exactly: the weight of the shingles that the window and the item
 have in common, against the weight of all.  Items that share shingles are also compared with all weights
@@ -53,6 +54,25 @@ def _sized(rows: DataFrame, most: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
+def _between(starts: DataFrame, similarity: float) -> DataFrame:
+    """``starts`` (hit_doc, item_key, length, start), and the windows between any two of the same document and item.
+
+    Two starts lie apart by the words that the passage has more or less than the item.  They are paired up to the
+    number that ``similarity`` allows, each by its distance, so the pairs of an item grow with its length only.
+    """
+    most = f"CAST(length * {1 / similarity - 1} AS INT)"
+    later = starts.selectExpr("hit_doc", "item_key", "start AS later")
+    pairs = (
+        starts.where(f"{most} > 0")
+        .selectExpr("*", f"explode(sequence(1, {most})) AS apart")
+        .withColumn("later", F.col("start") + F.col("apart"))
+        .join(later, ["hit_doc", "item_key", "later"])
+    )
+    longer = pairs.selectExpr("hit_doc", "item_key", "length + apart AS length", "start")
+    shorter = pairs.selectExpr("hit_doc", "item_key", "length - apart AS length", "later AS start")
+    return starts.unionByName(longer).unionByName(shorter)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that repeat items of ``benchmark`` (item_id, text).
 
@@ -79,8 +99,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     hits = shingled.selectExpr("doc_id", "posexplode_outer(shingles) AS (at, hash)").join(_sized(placed, broadcast_rows), "hash")
     # A window starts where the item would if the shared shingle stood at the same place in both.
     starts = hits.selectExpr("doc_id AS hit_doc", "item_key", "length", "at - place AS start").distinct()
-    starts.write.parquet(f"{work}/windows")
-    windows = spark.read.parquet(f"{work}/windows").groupBy("hit_doc").agg(
+    starts.write.parquet(f"{work}/starts")
+    windows = _between(spark.read.parquet(f"{work}/starts"), similarity).groupBy("hit_doc").agg(
         F.collect_list(F.struct("item_key", "start", "length")).alias("windows")
     )
     texts = docs.select("doc_id", "text").join(windows, F.col("doc_id") == F.col("hit_doc"))
