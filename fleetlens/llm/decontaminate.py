@@ -100,7 +100,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     # A window starts where the item would if the shared shingle stood at the same place in both.
     starts = hits.selectExpr("doc_id AS hit_doc", "item_key", "length", "at - place AS start").distinct()
     starts.write.parquet(f"{work}/starts")
-    windows = _between(spark.read.parquet(f"{work}/starts"), similarity).groupBy("hit_doc").agg(
+    # Written out, their size is known, and few windows spare the texts a shuffle.
+    _between(spark.read.parquet(f"{work}/starts"), similarity).write.parquet(f"{work}/windows")
+    windows = spark.read.parquet(f"{work}/windows").groupBy("hit_doc").agg(
         F.collect_list(F.struct("item_key", "start", "length")).alias("windows")
     )
     texts = docs.select("doc_id", "text").join(windows, F.col("doc_id") == F.col("hit_doc"))
