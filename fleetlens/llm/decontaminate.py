@@ -20,6 +20,7 @@ from fleetlens.sources.readers import shared_work_dir
 BITS = 64
 RADIUS = 20  # expected distance at similarity 0.8 is about 10 of 64 bits, with a deviation of 3
 SHINGLE = 5
+FILTER_LONGS = 1 << 17  # 1 MB
 
 
 def _shingled(texts: DataFrame, *keys: str) -> DataFrame:
@@ -49,9 +50,16 @@ def _blocks(fingerprint: str) -> str:
     return f"array({', '.join(cut)})"
 
 
-def _sized(rows: DataFrame, most: int) -> DataFrame:
-    """``rows``, marked for broadcast if there are at most ``most`` of them."""
-    return F.broadcast(rows) if rows.count() <= most else rows
+def _filter(hashes: DataFrame) -> DataFrame:
+    """One row with a bit array of fixed size, in which the last bits of each of ``hashes`` (hash) name a bit that is set.
+
+    It holds ``FILTER_LONGS`` numbers of 64 bits however many hashes there are; more of them only let more others pass.
+    """
+    bits = hashes.groupBy((F.shiftright("hash", 6).bitwiseAND(FILTER_LONGS - 1)).alias("id")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(hash & 63 AS INT)))").alias("bits")
+    )
+    every = hashes.sparkSession.range(FILTER_LONGS).join(bits, "id", "left").selectExpr("struct(id, coalesce(bits, 0L) AS bits) AS part")
+    return every.agg(F.sort_array(F.collect_list("part")).getField("bits").alias("bits"))
 
 
 def _between(starts: DataFrame, similarity: float) -> DataFrame:
@@ -73,7 +81,7 @@ def _between(starts: DataFrame, similarity: float) -> DataFrame:
     return starts.unionByName(longer).unionByName(shorter)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, broadcast_rows: int = 1_000_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that repeat items of ``benchmark`` (item_id, text).
 
     Returns (doc_id, item_id, similarity), one row for each document and item whose best window reaches
@@ -81,7 +89,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
     A shingle weighs less the more items have it; the share of common shingles by mere number counts if it
     is higher.  Case and punctuation don't matter.  Items and documents of fewer than five words, null ones
     included, never match.  A repeated item counts once, and one with several texts matches by any of them.
-    The benchmark's shingles are broadcast if they have at most ``broadcast_rows`` rows, else joined by shuffle.
+    A bit array of fixed size keeps nearly all shingles that no item has out of the join with the benchmark.
     """
     spark, work = docs.sparkSession, shared_work_dir(docs.sparkSession, "decontaminate")
     # Items are told apart by text, so that repeated rows count once and an id may have several texts.
@@ -96,7 +104,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
 
     # No row is empty; the outer form only keeps the optimizer from hashing again to filter out empty ones.
     shingled = _shingled(docs, "doc_id")
-    hits = shingled.selectExpr("doc_id", "posexplode_outer(shingles) AS (at, hash)").join(_sized(placed, broadcast_rows), "hash")
+    bits = _filter(placed.select("hash").distinct()).scalar()
+    may_match = F.get(bits, F.shiftright("hash", 6).bitwiseAND(FILTER_LONGS - 1).cast("int")).bitwiseAND(F.expr("shiftleft(1L, CAST(hash & 63 AS INT))")) != 0
+    hits = shingled.selectExpr("doc_id", "posexplode_outer(shingles) AS (at, hash)").where(may_match).join(placed, "hash")
     # A window starts where the item would if the shared shingle stood at the same place in both.
     starts = hits.selectExpr("doc_id AS hit_doc", "item_key", "length", "at - place AS start").distinct()
     starts.write.parquet(f"{work}/starts")

@@ -21,8 +21,17 @@ def edited(rng, words, edit, count):
     return words
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
-def test_edited_items_are_found(spark, broadcast_rows):
+@pytest.fixture(params=["10MB", "-1"])
+def broadcast_threshold(spark, request):
+    """Joins by broadcast, and all joins by shuffle."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield request.param
+    spark.conf.set(name, before)
+
+
+def test_edited_items_are_found(spark, broadcast_threshold):
     rng = random.Random(11)
     vocabulary = [f"w{i}" for i in range(3000)]
     items = [rng.choices(vocabulary, k=rng.choice([30, 50, 90, 200])) for _ in range(60)]
@@ -38,7 +47,6 @@ def test_edited_items_are_found(spark, broadcast_rows):
     found = decontaminate.find_leaks(
         spark.createDataFrame(docs, "doc_id long, text string"),
         spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"),
-        broadcast_rows=broadcast_rows,
     ).collect()
     missed = [edit for pair, edit in expected.items() if pair not in {(r.doc_id, r.item_id) for r in found}]
     total = {edit: list(expected.values()).count(edit) for edit in ("replace", "insert", "delete")}
