@@ -1,11 +1,12 @@
-"""What a planned change would affect: indexes that plans miss, and the code that refers to a table or view."""
+"""Advice on changes: indexes that plans miss, plans worth forcing, and the code that refers to a table or view."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import DATABASE, enclosed_xml
+from fleetlens.functions.columns import DATABASE, enclosed_xml, weighted
+from fleetlens.operators.workload import FAILED_EXECUTION_TYPES, QueryStore, runtime_rows
 
 K = list(DATABASE)
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -83,3 +84,69 @@ def module_impact(index_partitions: DataFrame, store_queries: DataFrame, query_t
         )
     )
     return objects.join(figures, [*K, "name"]).drop("name")
+
+
+def tuning_recommendations(qs: QueryStore, min_gain_seconds: float = 10.0) -> DataFrame:
+    """Queries for which forcing an earlier plan would help, with the reason, a score of 0 to 100 and the script.
+
+    The plan that ran last is compared with the cheapest other plan by mean CPU.  Forcing that one is recommended
+    if it would have saved more than ``min_gain_seconds`` of CPU over all executions of both plans, or if the newer
+    plan failed more often.  Queries with a single plan, or no other plan with a CPU figure, have no row.
+    """
+    count = F.col("count_executions")
+    measured = F.sum(F.when(F.col("avg_cpu_time").isNotNull(), count))
+    plans = (
+        runtime_rows(qs)
+        .groupBy(*K, "plan_id")
+        .agg(
+            F.sum(F.when(F.col("execution_type").isin(*FAILED_EXECUTION_TYPES), count).otherwise(0)).alias("error_count"),
+            F.sum(count).alias("execution_count"),
+            F.try_divide(F.sum(weighted("avg_cpu_time")), measured).alias("cpu_time_average"),
+            F.max("last_execution_time").alias("last_run"),
+        )
+        .join(qs.query_plans.select(*K, "plan_id", "query_id"), [*K, "plan_id"])
+    )
+    query = [*K, "query_id"]
+    is_last = F.row_number().over(Window.partitionBy(*query).orderBy(F.desc("last_run"), F.desc("plan_id"))) == 1
+    plan = F.struct(F.col("plan_id").alias("id"), "error_count", "execution_count", "cpu_time_average")
+    is_other = ~F.col("is_last") & F.col("cpu_time_average").isNotNull()
+    both = (
+        plans.withColumn("is_last", is_last)
+        .groupBy(*query)
+        .agg(
+            F.max_by(plan, F.when(F.col("is_last"), 1)).alias("regressed"),
+            F.min_by(plan, F.when(is_other, F.struct("cpu_time_average", "plan_id"))).alias("recommended"),
+        )
+        .where("recommended IS NOT NULL")
+    )
+    figures = [
+        F.col(f"{side}.{figure}").alias(f"{side}_plan_{figure}")
+        for figure in ("id", "error_count", "execution_count", "cpu_time_average")
+        for side in ("regressed", "recommended")
+    ]
+    old_cpu, new_cpu = F.col("recommended_plan_cpu_time_average"), F.col("regressed_plan_cpu_time_average")
+    old_errors, new_errors = F.col("recommended_plan_error_count"), F.col("regressed_plan_error_count")
+    executions = F.col("regressed_plan_execution_count") + F.col("recommended_plan_execution_count")
+    is_slower = F.coalesce(F.col("estimated_gain") > min_gain_seconds, F.lit(False))
+    fails_more = new_errors > old_errors
+    slower_by = F.when(is_slower, 100 * (new_cpu - old_cpu) / new_cpu).otherwise(0.0)
+    fails_by = F.when(fails_more, 100 * (new_errors - old_errors) / new_errors).otherwise(0.0)
+    cpu_reason = F.format_string("Average query CPU time changed from %.2fms to %.2fms", old_cpu / 1000, new_cpu / 1000)
+    error_reason = F.format_string("Number of errors changed from %d to %d", old_errors, new_errors)
+    script = F.format_string("exec sp_query_store_force_plan @query_id = %d, @plan_id = %d", "query_id", "recommended_plan_id")
+    return (
+        both.select(*query, *figures)
+        .withColumn("estimated_gain", executions * (new_cpu - old_cpu) / 1e6)
+        .where(is_slower | fails_more)
+        .select(
+            *K,
+            F.when(is_slower, cpu_reason).otherwise(error_reason).alias("reason"),
+            F.round(F.greatest(slower_by, fails_by)).cast("int").alias("score"),
+            script.alias("script"),
+            "query_id",
+            *[f"{side}_plan_{f}" for f in ("id", "error_count") for side in ("regressed", "recommended")],
+            *[f"{side}_plan_{f}" for side in ("regressed", "recommended") for f in ("execution_count", "cpu_time_average")],
+            "estimated_gain",
+            F.when(fails_more, "YES").otherwise("NO").alias("error_prone"),
+        )
+    )

@@ -200,6 +200,30 @@ def slowest_plans(qs: QueryStore, as_of: datetime, lookback: timedelta = timedel
     return ranked.select(*K, "query_id", "plan_id", "avg_duration_us", "execution_count", "last_execution_time", "rank")
 
 
+def top_cached_statements(qs: QueryStore, n: int = 10) -> DataFrame:
+    """Per server, the ``n`` plans with the highest mean CPU over the whole history, each with its statement.
+
+    Means are weighted by executions.  Plans without any CPU figure rank last, and ties go by database and plan.
+    """
+    totals = {"avg_cpu_time": "cpu_time_ms", "avg_duration": "elapsed_time_ms", "avg_logical_io_reads": "logical_reads"}
+    count = F.nullif("count_executions", F.lit(0))
+    plans = _plan_sums(runtime_rows(qs), list(totals)).join(_plan_keys(qs), [*K, "plan_id"])
+    figures = plans.select(
+        *K,
+        "query_id",
+        "plan_id",
+        "query_text_id",
+        F.col("count_executions").alias("execution_count"),
+        *[F.round(F.col(f"sum_{m}") / count / (1000 if c.endswith("ms") else 1), 2).alias(f"avg_{c}") for m, c in totals.items()],
+        *[F.round(F.col(f"sum_{m}") / 1000, 2).alias(f"total_{c}") for m, c in totals.items() if c.endswith("ms")],
+    )
+    ranked = top_k(figures, ["server_id"], [F.desc_nulls_last("avg_cpu_time_ms"), F.asc("database_name"), F.asc("plan_id")], n)
+    text = _texts(qs).withColumnRenamed("query_sql_text", "statement_text")
+    return ranked.join(text, [*K, "query_text_id"]).select(
+        *K, "query_id", "plan_id", "statement_text", *[c for c in figures.columns if c.startswith(("exec", "avg", "total"))], "rank"
+    )
+
+
 def top_physical_reads(qs: QueryStore, as_of: datetime, lookback: timedelta = timedelta(hours=24), n: int = 10) -> DataFrame:
     """Per database, the runtime rows of recent intervals with the most physical reads."""
     intervals = _intervals(qs).filter(F.col("interval_start") >= F.lit(as_of - lookback))
@@ -368,20 +392,16 @@ def query_history(qs: QueryStore) -> DataFrame:
 
 
 def plan_regressions(
-    qs: QueryStore, as_of: datetime, lookback: timedelta = timedelta(hours=48), factor: float = 2.0
+    qs: QueryStore, as_of: datetime, lookback: timedelta = timedelta(hours=48), factor: float = 2.0, blocks: int = 6
 ) -> DataFrame:
     """All ordered pairs of a query's recent runtime rows where a later, different plan ran slower.
 
-    Pairs are found by an equi-join on (server, database, query) with the
-    time, plan and duration conditions as a residual; both sides are already
-    cut to the lookback window, so a query contributes at most its runtime
-    rows of that window.  Before pairing, each side keeps only rows that can
-    be part of a pair: an earlier row needs some later row more than
-    ``factor`` times as slow, a later row some earlier row less than
-    ``1/factor`` as slow (per-query range-window extremes; exact, as they
-    ignore only the plan condition).  The window's partitioning by query is
-    reused by the join, so the pruning costs no extra shuffle.  Text is
-    attached after pairing.
+    The lookback is cut into ``blocks`` of time, and rows are joined by query and by the blocks of both
+    rows, so the pairs of a busy query are spread over many tasks; each row is copied once per block that
+    it can pair with.  Before pairing, each side keeps only rows that can be part of a pair: an earlier row
+    needs some later row more than ``factor`` times as slow, a later row some earlier row less than
+    ``1/factor`` as slow.  These extremes come from one row per query and interval, and ignore only the
+    plan condition.  Text is attached after pairing.
     """
     intervals = _intervals(qs).filter(F.col("interval_start") > F.lit(as_of - lookback))
     rows = (
@@ -391,25 +411,29 @@ def plan_regressions(
         .select(*K, "query_id", "runtime_stats_id", "plan_id", "interval_start", "avg_duration")
         .filter(F.col("avg_duration").isNotNull())
     )
-    at = Window.partitionBy(*K, "query_id").orderBy(F.unix_micros("interval_start"))
-    later = at.rangeBetween(1, Window.unboundedFollowing)
-    earlier = at.rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.select(
-        "*",
-        F.max("avg_duration").over(later).alias("_slowest_later"),
-        F.min("avg_duration").over(earlier).alias("_fastest_earlier"),
-    )
-    first = rows.filter(F.col("_slowest_later") > F.lit(factor) * F.col("avg_duration")).select(
-        *K,
-        "query_id",
-        *[F.col(c).alias(f"{c}_1") for c in ("runtime_stats_id", "plan_id", "interval_start", "avg_duration")],
-    )
-    second = rows.filter(F.col("avg_duration") > F.lit(factor) * F.col("_fastest_earlier")).select(
-        *K,
-        "query_id",
-        *[F.col(c).alias(f"{c}_2") for c in ("runtime_stats_id", "plan_id", "interval_start", "avg_duration")],
+    query = Window.partitionBy(*K, "query_id").rowsBetween(Window.unboundedPreceding, -1)
+    extremes = (
+        rows.groupBy(*K, "query_id", "interval_start")
+        .agg(F.max("avg_duration").alias("slowest"), F.min("avg_duration").alias("fastest"))
+        .select(
+            *K,
+            "query_id",
+            "interval_start",
+            F.max("slowest").over(query.orderBy(F.desc("interval_start"))).alias("slowest_later"),
+            F.min("fastest").over(query.orderBy("interval_start")).alias("fastest_earlier"),
+        )
     )
-    pairs = first.join(second, [*K, "query_id"]).filter(
+    passed = F.unix_micros("interval_start") - F.unix_micros(F.lit(as_of - lookback))
+    block = F.least(F.floor(passed * blocks / (lookback / timedelta(microseconds=1))), F.lit(blocks - 1)).cast("int")
+    rows = rows.join(extremes, [*K, "query_id", "interval_start"]).withColumn("block", block)
+
+    def side(kept: DataFrame, n: int, other_blocks: Column) -> DataFrame:
+        own = [F.col(c).alias(f"{c}_{n}") for c in ("runtime_stats_id", "plan_id", "interval_start", "avg_duration", "block")]
+        return kept.select(*K, "query_id", *own, F.explode(other_blocks).alias(f"block_{3 - n}"))
+
+    first = side(rows.filter(F.col("slowest_later") > F.lit(factor) * F.col("avg_duration")), 1, F.sequence("block", F.lit(blocks - 1)))
+    second = side(rows.filter(F.col("avg_duration") > F.lit(factor) * F.col("fastest_earlier")), 2, F.sequence(F.lit(0), "block"))
+    pairs = first.join(second, [*K, "query_id", "block_1", "block_2"]).filter(
         (F.col("interval_start_2") > F.col("interval_start_1"))
         & (F.col("plan_id_2") != F.col("plan_id_1"))
         & (F.col("avg_duration_2") > F.lit(factor) * F.col("avg_duration_1"))

@@ -219,6 +219,14 @@ def missing_indexes(spark: SparkSession, root: str) -> DataFrame:
     return advice.missing_indexes(read_table(spark, root, "runtime_stats"), read_table(spark, root, "query_plans"))
 
 
+def tuning_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return advice.tuning_recommendations(load_query_store(spark, root))
+
+
+def top_cached_statements(spark: SparkSession, root: str) -> DataFrame:
+    return workload.top_cached_statements(load_query_store(spark, root))
+
+
 def module_impact(spark: SparkSession, root: str) -> DataFrame:
     return advice.module_impact(*[read_table(spark, root, name) for name in ("index_partitions", "store_queries", "query_texts")])
 
@@ -261,6 +269,8 @@ __all__ = [
     "top_consumers",
     "workload_share",
     "missing_indexes",
+    "tuning_recommendations",
+    "top_cached_statements",
     "module_impact",
     "query_store_ingest",
 ]

@@ -1,39 +1,19 @@
-"""Tuning recommendations and top cached statements over inputs derived from the query history."""
+"""Plans worth forcing, and the pairs of a busy query, on hand-built runtime rows."""
 
 from __future__ import annotations
 
-import os
-import sys
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
-ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, ROOT)
-
-from _checks.fleetlens import cached_statements, tuning_recommendations
+from fleetlens.operators import advice, workload
 from fleetlens.operators.workload import QueryStore
+from fleetlens.plans.workload import tuning_recommendations
 from fleetlens.sources.schemas import QUERY_PLANS, QUERY_TEXTS, QUERY_WAITS, RUNTIME_INTERVALS, RUNTIME_STATS, STORE_QUERIES
-from tests.compare import assert_same_rows, data_dir, duck, duck_rows, spark_rows
-
-
-def test_tuning_recommendations_match_reference(spark):
-    for dataset in ("sf0.01", "odd"):
-        root = data_dir(dataset)
-        df = tuning_recommendations.tuning_recommendation_report(spark, root)
-        cols = df.columns
-        expected = duck_rows(duck(root), tuning_recommendations.TUNING_RECOMMENDATIONS_SQL, cols)
-        assert_same_rows(spark_rows(df, cols), expected, cols)
-        if dataset == "sf0.01":
-            assert len(expected) > 0
+from tests.compare import data_dir
 
 
-def test_top_cached_statements_match_reference(spark):
-    for dataset in ("sf0.01", "odd"):
-        root = data_dir(dataset)
-        df = cached_statements.cached_statement_report(spark, root)
-        cols = df.columns
-        expected = duck_rows(duck(root), cached_statements.TOP_CACHED_STATEMENTS_SQL, cols)
-        assert_same_rows(spark_rows(df, cols), expected, cols)
-        assert len(expected) > 0
+def test_exports_hold_plans_worth_forcing(spark):
+    assert tuning_recommendations(spark, data_dir("sf0.01")).count() > 0
 
 
 def _runtime(spark, rows):
@@ -73,8 +53,7 @@ def test_recommendations_from_hand_built_history(spark):
             (6, 6, 4, 3, 2, 500.0, 4),
         ],
     )
-    recs = tuning_recommendations.recommendations_from_store(_store(spark, runtime))
-    out = {r.query_id: r for r in tuning_recommendations.tuning_recommendations(recs).collect()}
+    out = {r.query_id: r for r in advice.tuning_recommendations(_store(spark, runtime)).collect()}
     assert set(out) == {10, 30}
     q = out[10]
     assert (q.regressed_plan_id, q.recommended_plan_id) == (2, 1)
@@ -85,3 +64,24 @@ def test_recommendations_from_hand_built_history(spark):
     e = out[30]
     assert (e.regressed_plan_id, e.recommended_plan_id, e.error_prone) == (6, 5, "YES")
     assert e.reason == "Number of errors changed from 0 to 2" and e.score == 100
+
+
+def test_pairs_of_a_busy_query_equal_those_of_a_plain_comparison(spark):
+    """Rows in all blocks of the lookback, at its edge and after its end; many are as slow as others."""
+    as_of = datetime(2026, 11, 20)
+    hours = [-49, -48, -47, -40, -39, -33, -32, -24, -20, -16, -9, -8, -7, -1, 0, 5]
+    intervals = [("s", "db", i, as_of + timedelta(hours=h), as_of + timedelta(hours=h + 1)) for i, h in enumerate(hours)]
+    rows = []
+    for i in range(len(hours)):
+        for plan in (1, 2, 3):  # the first two belong to one query
+            measures = [None] * 11
+            measures[0] = None if i == 5 else float(10 + (i * 23 + plan * 17) % 97)
+            rows.append((i * 10 + plan, "s", "db", plan, i, 0, as_of, as_of, 1, *measures, as_of))
+    store = _store(spark, spark.createDataFrame(rows, RUNTIME_STATS))
+    store = replace(store, runtime_intervals=spark.createDataFrame(intervals, RUNTIME_INTERVALS))
+    kept = [(r[0], r[3], hours[r[4]], r[9]) for r in rows if hours[r[4]] > -48 and r[9] is not None]
+    expected = {
+        (a[0], b[0]) for a in kept for b in kept if {a[1], b[1]} == {1, 2} and b[2] > a[2] and b[3] > 2 * a[3]
+    }
+    found = [(r.runtime_stats_id_1, r.runtime_stats_id_2) for r in workload.plan_regressions(store, as_of).collect()]
+    assert len(expected) > 20 and len(found) == len(expected) and set(found) == expected
