@@ -42,18 +42,21 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1\2", text)
 
 
+def marked(role: str, text: str) -> str:
+    """One turn in the template's marks."""
+    if role == "assistant":
+        return f"<s>{escape(text)}</s>"
+    name = escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+    return f"[INST]{name}\n{escape(text)}[/INST]"
+
+
 def render(turns: list[Turn], repeated: int) -> tuple[str, list[dict]]:
     """The text of a window, and the spans of its assistant texts after the first ``repeated`` turns."""
     parts, loss, at = [], [], 0
     for i, turn in enumerate(turns):
-        text = escape(turn.text)
-        if turn.role == "assistant":
-            part, start = f"<s>{text}</s>", at + 3
-            if i >= repeated:
-                loss.append({"start": start, "end": start + len(text)})
-        else:
-            role = escape(turn.role.replace("\\", "\\\\").replace("\n", "\\n"))
-            part = f"[INST]{role}\n{text}[/INST]"
+        part = marked(turn.role, turn.text)
+        if turn.role == "assistant" and i >= repeated:
+            loss.append({"start": at + len("<s>"), "end": at + len(part) - len("</s>")})
         parts.append(part)
         at += len(part)
     return "".join(parts), loss
@@ -100,9 +103,11 @@ def _format(vocabulary: str, budget: int, history_turns: int, history_share: flo
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Turn]]:
         encode = encoder(vocabulary).encode
         for batch in batches:
-            counts = map(len, encode(batch.column(2)))
-            for conv_id, role, text, n in zip(*(c.to_pylist() for c in batch.columns), counts):
-                yield conv_id, Turn(role, text, n + 4)  # the marks around a turn take about four tokens
+            turns = list(zip(*(c.to_pylist() for c in batch.columns)))
+            # Counted with its marks.  Turns meet at two symbols, which take two tokens at most, so counts add up.
+            counts = map(len, encode(pa.array([marked(role, text) for _, role, text in turns], pa.string())))
+            for (conv_id, role, text), n in zip(turns, counts):
+                yield conv_id, Turn(role, text, n)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for conv_id, own in itertools.groupby(rows(batches), key=lambda row: row[0]):
