@@ -11,6 +11,10 @@ from fleetlens.operators.workload import FAILED_EXECUTION_TYPES, QueryStore, run
 K = list(DATABASE)
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 NAME_PART = r"\p{L}\p{Nd}_@#$"  # characters that can continue a name
+FILTER_LONGS = 1 << 17  # 1 MB
+# The number in the filter, and the bit in it, that stand for a word of a database.
+WORD_PLACE = f"CAST(shiftright(xxhash64({', '.join(K)}, word), 6) & {FILTER_LONGS - 1} AS INT)"
+WORD_BIT = f"shiftleft(1L, CAST(xxhash64({', '.join(K)}, word) & 63 AS INT))"
 
 
 def missing_indexes(runtime_stats: DataFrame, query_plans: DataFrame) -> DataFrame:
@@ -52,6 +56,13 @@ def missing_indexes(runtime_stats: DataFrame, query_plans: DataFrame) -> DataFra
     )
 
 
+def _name_filter(names: DataFrame) -> DataFrame:
+    """One row with an array of ``FILTER_LONGS`` numbers, in which every word of ``names`` has set its ``WORD_BIT``."""
+    held = names.groupBy(F.expr(WORD_PLACE).cast("long").alias("id")).agg(F.bit_or(F.expr(WORD_BIT)).alias("bits"))
+    places = names.sparkSession.range(FILTER_LONGS).join(held.hint("merge"), "id", "left")
+    return places.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).getField("bits"))
+
+
 def module_impact(index_partitions: DataFrame, store_queries: DataFrame, query_texts: DataFrame) -> DataFrame:
     """Per table or view that recorded queries refer to: how many queries and stored modules, and when one last ran.
 
@@ -60,6 +71,8 @@ def module_impact(index_partitions: DataFrame, store_queries: DataFrame, query_t
 
     Names and texts are joined by word, not compared one by one.  A name that is more than one word meets the texts
     with its first word, and one without any word meets all texts of its database; both are then searched for.
+    A filter of fixed size keeps nearly all words that are in no name out of the join.  All joins are merge joins:
+    each side grows with the fleet, and is far larger in memory than its compressed files suggest.
     """
     objects = index_partitions.select(*K, "object_id", "schema_name", "object_name", "object_type").distinct()
     objects = objects.where("object_name != ''").withColumn("name", F.lower("object_name"))
@@ -67,15 +80,16 @@ def module_impact(index_partitions: DataFrame, store_queries: DataFrame, query_t
     names = objects.select(*K, "name", F.regexp_extract("name", f"[{NAME_PART}]+", 0).alias("word")).distinct()
     # Every text has the empty word, for names without a word.
     words = F.array_union(F.split("text", f"[^{NAME_PART}]+"), F.array(F.lit("")))
-    met = texts.select(*K, "query_text_id", F.explode(words).alias("word")).join(names, [*K, "word"])
+    may_match = F.get(_name_filter(names).scalar(), F.expr(WORD_PLACE)).bitwiseAND(F.expr(WORD_BIT)) != 0
+    met = texts.select(*K, "query_text_id", F.explode(words).alias("word")).where(may_match).join(names.hint("merge"), [*K, "word"])
     exact = F.concat(
         F.lit(f"(?<![{NAME_PART}])"), F.regexp_replace("name", r"([^\p{L}\p{Nd}_])", r"\\$1"), F.lit(f"(?![{NAME_PART}])")
     )
-    searched = met.where("name != word").join(texts, [*K, "query_text_id"]).where(F.regexp("text", exact))
-    columns = [*K, "query_text_id", "name"]
-    references = met.where("name = word").select(*columns).union(searched.select(*columns))
+    references = met.join(texts.hint("merge"), [*K, "query_text_id"]).where((F.col("name") == F.col("word")) | F.regexp("text", exact))
+    recorded = store_queries.select(*K, "query_text_id", "query_id", "object_id", "last_execution_time")
     figures = (
-        references.join(store_queries.select(*K, "query_text_id", "query_id", "object_id", "last_execution_time"), [*K, "query_text_id"])
+        references.select(*K, "query_text_id", "name")
+        .join(recorded.hint("merge"), [*K, "query_text_id"])
         .groupBy(*K, "name")
         .agg(
             F.count_distinct("query_id").alias("queries"),
@@ -83,7 +97,7 @@ def module_impact(index_partitions: DataFrame, store_queries: DataFrame, query_t
             F.max("last_execution_time").alias("last_execution_time"),
         )
     )
-    return objects.join(figures, [*K, "name"]).drop("name")
+    return objects.join(figures.hint("merge"), [*K, "name"]).drop("name")
 
 
 def tuning_recommendations(qs: QueryStore, min_gain_seconds: float = 10.0) -> DataFrame:

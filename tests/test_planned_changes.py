@@ -84,6 +84,16 @@ def test_module_impact(spark):
     }
 
 
+def test_module_impact_copies_no_table_to_every_task(spark):
+    ids = spark.range(50).selectExpr("'s' AS server_id", "'d' AS database_name", "id")
+    partitions = ids.selectExpr("*", "id AS object_id", "'dbo' AS schema_name", "concat('t', id) AS object_name", "'U' AS object_type")
+    texts = ids.selectExpr("*", "id AS query_text_id", "concat('select * from t', id, ' join t', id + 1) AS query_sql_text")
+    store = ids.selectExpr("*", "id AS query_text_id", "id AS query_id", "id AS object_id", "timestamp'2026-11-01' AS last_execution_time")
+    found = advice.module_impact(partitions, store, texts)
+    assert {r.object_id: r.queries for r in found.collect()} == {0: 1} | {i: 2 for i in range(1, 50)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_recovery(rows, as_of, limit):
     """(recoverable until, last backup, broken sets) from rows of (set, type, finish, file, copy only)."""
     newest = {}
