@@ -3,14 +3,16 @@
 E-mail addresses, IP addresses, card and phone numbers in full format are always reported.
 High-recall generators also propose looser spans, which may overlap: addresses with the at sign spelled
 out, and numbers without a leading plus.  Boosted trees score them by format and by the words around
-them; a threshold calibrated on held-out documents selects the ones to report.  The trees learn from the
-texts themselves: full-format spans, loosened in the same ways, are the examples of personal data, and
-ordinary numbers apart from such spans are the counter-examples.  Everything is
-DataFrame expressions and Spark ML.
+them; a threshold calibrated on texts that the trees had not seen selects the ones to report.  The trees
+learn from the texts themselves: full-format spans, loosened in the same ways, are the examples of
+personal data, and ordinary numbers apart from such spans are the counter-examples.  All of them count,
+for the trees and for the threshold.  Everything is DataFrame expressions and Spark ML.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -56,6 +58,9 @@ KINDS = [kind for kind, *_ in BASE + LOOSE]
 CONTEXT = 40  # characters before a candidate that are searched for telling words
 TELLING = r"(?i)\b(?:phone|tel|call|mobile|fax|card|account|contact|mail|ssn|id)\b"
 FEATURES = ["n_digits", "n_chars", "n_groups", "n_separators", "luhn", "at", "parenthesis", "telling", "ends_line"]
+FOLDS = 4
+# Values of a feature that the trees tell apart.  Spark looks for them in all rows up to the square of this number.
+MAX_BINS = 1024
 
 
 def _in_context(spans_: str) -> str:
@@ -80,9 +85,9 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 def _features(rows: DataFrame) -> DataFrame:
     """Candidates (text_key, s, before, after, ...) with their features and a fold that equal texts share."""
-    rows = rows.selectExpr(
+    return rows.selectExpr(
         "*",
-        "pmod(xxhash64(text_key), 4) AS fold",
+        f"pmod(xxhash64(text_key), {FOLDS}) AS fold",
         f"CAST(length({DIGITS}) AS DOUBLE) AS n_digits",
         "CAST(length(s.text) AS DOUBLE) AS n_chars",
         "CAST(size(split(s.text, '[^0-9]+')) AS DOUBLE) AS n_groups",
@@ -93,7 +98,6 @@ def _features(rows: DataFrame) -> DataFrame:
         f"CAST(before RLIKE r'{TELLING}' AS DOUBLE) AS telling",
         r"CAST(after IN ('', '\n') AS DOUBLE) AS ends_line",
     )
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
 
 def _apart(found: DataFrame) -> DataFrame:
@@ -114,31 +118,39 @@ def _examples(found: DataFrame) -> DataFrame:
     return made.union(_apart(found).where("s.kind = 'number'").selectExpr("text_key", "s", "before", "after", "0D AS label"))
 
 
+def _assembled(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+
+
 def _scored(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
 
 
-def find_personal_data(docs: DataFrame, sample_rows: int = 20_000, precision: float = 0.95, trees: int = 10) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95, trees: int = 10) -> DataFrame:
     """Personal data of every text: (doc_id, base, judged), two arrays of spans.
 
     ``docs`` needs a ``doc_id`` and a ``text``; null texts are empty.  Every row gives one row, also with a
-    null or repeated id, and equal texts get equal spans.  The trees learn from at most about
-    ``sample_rows`` examples.  The threshold is the lowest score, in hundredths, from which on
-    ``precision`` of the examples in held-out texts are personal data; candidates that reach it are
-    reported.  Without both kinds of examples, or if no threshold is precise enough, only full formats are.
+    null or repeated id, and equal texts get equal spans.  The trees learn from all examples.  For the
+    threshold, each fold of the texts is scored by trees that learned from the other folds: it is the lowest
+    score, in hundredths, from which on ``precision`` of all examples are personal data.  Candidates that
+    reach it are reported.  Without both kinds of examples outside of every fold, or if no threshold is
+    precise enough, only full formats are.
     """
-    path = f"{shared_work_dir(docs.sparkSession, 'pii')}/candidates"
-    candidates(docs).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
+    spark, work = docs.sparkSession, shared_work_dir(docs.sparkSession, "pii")
+    candidates(docs).write.parquet(f"{work}/candidates")
+    found = spark.read.parquet(f"{work}/candidates")
     none = found.selectExpr("doc_id", "base", f"{spans.NONE} AS judged")
-    examples = _examples(found)
-    share = min(1.0, sample_rows / max(1, examples.count()))
-    sample = _features(examples.where(F.pmod(F.xxhash64("text_key", "s.start"), F.lit(1_000_000)) < int(share * 1_000_000)))
-    if sample.where("fold > 0").select("label").distinct().count() < 2:
+    # Examples with equal features are one row that weighs as much as all of them.
+    counted = _features(_examples(found)).groupBy("fold", "label", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
+    counted.write.parquet(f"{work}/examples")
+    examples = _assembled(spark.read.parquet(f"{work}/examples"))
+    labels = examples.select("fold", "label").distinct().collect()
+    if any(len({r.label for r in labels if r.fold != fold}) < 2 for fold in range(FOLDS)):
         return none
-    model = GBTClassifier(maxIter=trees, maxDepth=4, seed=7).fit(sample.where("fold > 0"))
-    held_out = _scored(model, sample.where("fold = 0")).groupBy(F.floor(F.col("score") * 100).alias("score"))
-    bins = sorted(held_out.agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect(), reverse=True)
+    learner = GBTClassifier(maxIter=trees, maxDepth=4, maxBins=MAX_BINS, weightCol="weight", seed=7)
+    unseen = [_scored(learner.fit(examples.where(F.col("fold") != fold)), examples.where(F.col("fold") == fold)) for fold in range(FOLDS)]
+    scores = reduce(DataFrame.union, unseen).groupBy(F.floor(F.col("score") * 100).alias("score"))
+    bins = sorted(scores.agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect(), reverse=True)
     threshold, right, n = None, 0, 0
     for score, hits, size in bins:
         right, n = right + hits, n + size
@@ -146,6 +158,6 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 20_000, precision: fl
             threshold = score / 100
     if threshold is None:
         return none
-    judged = _scored(model, _features(_apart(found).distinct())).where(F.col("score") >= threshold)
+    judged = _scored(learner.fit(examples), _assembled(_features(_apart(found).distinct()))).where(F.col("score") >= threshold)
     judged = judged.groupBy("text_key").agg(F.collect_set("s").alias("judged"))
     return found.join(judged, "text_key", "left").selectExpr("doc_id", "base", f"coalesce(judged, {spans.NONE}) AS judged")

@@ -93,6 +93,14 @@ def test_loosened_personal_data_in_held_out_texts(spark):
     assert all(texts[i][s.start : s.end] == s.text for i, r in found.items() for s in r.judged)
 
 
+def test_rare_personal_data_among_many_numbers(spark):
+    """Made-up phone numbers: 25 examples among 300,000 ordinary numbers are enough to find another one."""
+    numbers = [" of ".join(str(10_000_000 + 7919 * (1000 * i + k)) for k in range(1000)) for i in range(300)]
+    phones = [f"call +{i} 017 {5550000 + 13 * i} now" for i in range(20, 45)]
+    found = {r.doc_id: r for r in pii.find_personal_data(docs(spark, ["call 49 018 5557713 now", *phones, *numbers])).collect()}
+    assert [s.text for i in range(326) for s in found[i].judged] == ["49 018 5557713"]
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(3000)]
